@@ -115,7 +115,8 @@ def _campaign_days(campaigns: DataFrame, start: dt.date, end: dt.date) -> DataFr
     """Each campaign once per day it runs inside [start, end]; empty ranges dropped."""
     first = F.greatest(F.col("start_date"), F.lit(start))
     last = F.least(F.col("end_date"), F.lit(end))
-    return campaigns.filter(first <= last).select(
+    bounded = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    return campaigns.filter(bounded & (first <= last)).select(
         *CAMPAIGN_ATTRIBUTES, F.explode(F.sequence(first, last)).alias("report_date")
     )
 
@@ -425,7 +426,7 @@ def retargeting_pairs(attributed: DataFrame, campaigns: DataFrame, retention_day
         "customer_id", "campaign_id", "order_datetime", "total_amount_thb",
         F.to_date("order_datetime").alias("order_day"),
     )
-    retargeting = campaigns.filter(F.col("campaign_type") == "retargeting").select("campaign_id").distinct()
+    retargeting = campaigns.filter(F.col("campaign_type") == "retargeting").select("campaign_id")
     anchors = (
         net.join(retargeting, "campaign_id", "left_semi")
         .groupBy("campaign_id", "customer_id")
@@ -519,7 +520,12 @@ def customer_retargeting(attributed: DataFrame, campaigns: DataFrame, retention_
     per_strategy_sums = per_campaign.groupBy("targeting_strategy").agg(
         F.sum("spend").alias("spend"), F.sum("gap_sum").alias("gap_sum"), F.sum("gap_rows").alias("gap_rows"),
     )
-    per_strategy = per_strategy_sums.join(per_customer, ["targeting_strategy"], "left").select(
+    # A NULL strategy is a group of its own, so the two halves join null-safely.
+    per_strategy = per_strategy_sums.join(
+        per_customer.withColumnRenamed("targeting_strategy", "strategy"),
+        per_strategy_sums["targeting_strategy"].eqNullSafe(F.col("strategy")),
+        "left",
+    ).select(
         F.lit(None).cast("string").alias("campaign_id"), "targeting_strategy",
         F.coalesce(F.col("targeted"), F.lit(0)).alias("targeted"), "returned", "retained",
         "spend", "gap_sum", "gap_rows",

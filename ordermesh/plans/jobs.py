@@ -8,11 +8,14 @@ stored table; reports that publish a summary read that summary from the store.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import streaming
 from ..operators import fleet, marketing, quality, support
-from ..sources import ALL_SOURCES, Sources, TableStore, default_store, read_source
+from ..sources import ALL_SOURCES, Sources, TableStore, default_store, read_source, stream_source_path
 from . import catalog
 from .context import BuildContext
 
@@ -56,15 +59,8 @@ def build_one_table(spark: SparkSession, location: str, name: str = "customer_ac
     return catalog.build_one(context(spark, location), name)
 
 
-# An example statement over the published views.
-EXAMPLE_ADHOC_SQL = """
-SELECT delivery_zone, payment_method,
-       count(DISTINCT order_id) AS net_orders,
-       sum(total_amount_thb)   AS net_revenue_thb
-FROM attributed_orders
-WHERE is_net_order
-GROUP BY delivery_zone, payment_method
-"""
+# An example statement over the published views, kept beside this module.
+EXAMPLE_ADHOC_SQL = (Path(__file__).parent / "adhoc_example.sql").read_text()
 
 
 def adhoc_query(spark: SparkSession, location: str, statement: str = EXAMPLE_ADHOC_SQL) -> DataFrame:
@@ -356,3 +352,40 @@ def range_and_expression_violation_counts(spark: SparkSession, location: str) ->
 
 def run_quality_suite(spark: SparkSession, location: str) -> DataFrame:
     return quality.quality_report(_quality_context(spark, location, CHECKED_SUMMARIES))
+
+
+# -- streams -------------------------------------------------------------------
+
+def _stream_folder(spark: SparkSession, location: str, name: str) -> str:
+    return f"{default_store(spark, location).root}/streams/{name}"
+
+
+def order_milestones_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the status log into per-order milestones; return the current table."""
+    folder = _stream_folder(spark, location, "order_milestones")
+    streaming.order_milestones_stream(
+        spark, stream_source_path(location, "order_status_logs"), f"{folder}/updates", f"{folder}/_checkpoint"
+    )
+    return streaming.current_order_milestones(spark, f"{folder}/updates")
+
+
+def complaints_daily_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream tickets into the daily complaint summary; return the current table."""
+    folder = _stream_folder(spark, location, "complaints_daily")
+    streaming.complaints_daily_stream(
+        spark, stream_source_path(location, "support_tickets"), folder, f"{folder}/_checkpoint"
+    )
+    return streaming.current_complaints_daily(spark, folder)
+
+
+def campaign_monthly_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream interactions into the monthly campaign funnel; return the current table."""
+    folder = _stream_folder(spark, location, "campaign_monthly")
+    streaming.campaign_monthly_stream(
+        spark,
+        stream_source_path(location, "campaign_interactions"),
+        Sources(spark, location).order_transactions,
+        folder,
+        f"{folder}/_checkpoint",
+    )
+    return streaming.current_campaign_monthly(spark, folder)

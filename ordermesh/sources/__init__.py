@@ -1,6 +1,6 @@
 """Raw-table schemas, validated reads and the table store."""
 
-from .reader import Sources, SourceSchemaError, read_source, source_path, validate_source
+from .reader import Sources, SourceSchemaError, read_source, source_path, stream_source_path, validate_source
 from .schemas import ALL_SOURCES, SOURCE_SCHEMAS, UNVALIDATED_SOURCES
 from .store import TableStore, default_store, scratch_root
 
@@ -15,5 +15,6 @@ __all__ = [
     "read_source",
     "scratch_root",
     "source_path",
+    "stream_source_path",
     "validate_source",
 ]

@@ -27,6 +27,16 @@ def source_path(location: str, name: str, layout: str = DEFAULT_LAYOUT) -> str:
     return layout.format(location=location.rstrip("/"), name=name)
 
 
+def stream_source_path(location: str, name: str, layout: str = DEFAULT_LAYOUT) -> str:
+    """Path pattern a file stream can watch for raw table ``name``.
+
+    A file stream needs a folder or a glob; the trailing ``*`` matches the
+    table whether it is one Parquet file or a folder of them, plus files that
+    arrive later under the same prefix.
+    """
+    return source_path(location, name, layout) + "*"
+
+
 def validate_source(df: DataFrame, name: str) -> DataFrame:
     """Check ``df`` against the declared schema of ``name`` and project it.
 
