@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import month_start
 from ..operators.facts import attributed_orders, interactions
@@ -46,10 +47,15 @@ def campaign_monthly_stream(
         .parquet(source)
     )
 
+    # A copy: StructType.add changes the struct it is called on.
+    arrived_schema = StructType(list(SOURCE_SCHEMAS["campaign_interactions"].fields)).add("batch_id", "long").add(MONTH, "date")
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         dated = batch.withColumn(MONTH, month_start(F.col("interaction_datetime")))
         dated.write.mode("overwrite").partitionBy(MONTH).parquet(f"{arrived_root}/batch_id={batch_id}")
-        arrived = spark.read.parquet(arrived_root)
+        arrived = spark.read.schema(arrived_schema).parquet(arrived_root)
         converted = dated.filter((F.col("event_type") == "conversion") & F.col("order_id").isNotNull()).select("order_id")
         relinked = arrived.filter(F.col("order_id").isNotNull()).join(converted, "order_id", "left_semi").select(MONTH)
         # Months touched by one micro-batch: a bounded handful of dates.

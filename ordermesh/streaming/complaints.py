@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.facts import tickets
 from ..operators.support import complaints_daily
@@ -38,14 +39,19 @@ def complaints_daily_stream(
         .parquet(source)
     )
 
+    # A copy: StructType.add changes the struct it is called on.
+    arrived_schema = StructType(list(SOURCE_SCHEMAS["support_tickets"].fields)).add("batch_id", "long").add(DAY, "date")
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         dated = batch.withColumn(DAY, F.to_date("opened_datetime"))
         dated.write.mode("overwrite").partitionBy(DAY).parquet(f"{arrived_root}/batch_id={batch_id}")
         # The distinct open days of one micro-batch: a handful of dates.
         days = [r[0] for r in dated.select(DAY).distinct().collect()]
         if not days:
             return
-        arrived = spark.read.parquet(arrived_root)
+        arrived = spark.read.schema(arrived_schema).parquet(arrived_root)
         touched = arrived.filter(F.col(DAY).isin(days)) if None not in days else arrived.filter(
             F.col(DAY).isin([d for d in days if d is not None]) | F.col(DAY).isNull()
         )

@@ -22,8 +22,8 @@ def duckdb_rows(table_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
     return columns, rows
 
 
-def normalize(value):
-    """Comparable form: floats to 9 significant digits, nested values to tuples."""
+def normalize(value, digits: int = 15):
+    """Comparable form: floats to ``digits`` significant digits, nested values to tuples."""
     if value is None:
         return None
     if isinstance(value, bool):
@@ -34,13 +34,13 @@ def normalize(value):
             return "nan"
         if f == int(f) and abs(f) < 1e15:
             return float(int(f))
-        return float(f"{f:.9g}")
+        return float(f"{f:.{digits}g}")
     if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
+        return tuple(normalize(v, digits) for v in value.values())
     if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
+        return tuple(normalize(v, digits) for v in value)
     if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
+        return tuple(normalize(v, digits) for v in value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
@@ -51,12 +51,22 @@ def _key(row):
 
 
 def normalized_rows(rows) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in row) for row in rows), key=_key)
+    """Rows in a canonical order: sorted on floats rounded to 6 significant digits."""
+    full = [tuple(normalize(v) for v in row) for row in rows]
+    return sorted(full, key=lambda r: _key(normalize(r, 6)))
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_columns, spark_rows, sql_columns, sql_rows, name=""):
     assert list(spark_columns) == list(sql_columns), f"{name}: columns differ\n{spark_columns}\n{sql_columns}"
     left, right = normalized_rows(spark_rows), normalized_rows(sql_rows)
     assert len(left) == len(right), f"{name}: {len(left)} rows from Spark, {len(right)} from SQL"
-    diffs = [(a, b) for a, b in zip(left, right) if a != b]
+    diffs = [(a, b) for a, b in zip(left, right) if not close(a, b)]
     assert not diffs, f"{name}: {len(diffs)} rows differ, first:\n{diffs[0][0]}\n{diffs[0][1]}"
