@@ -128,6 +128,7 @@ def campaign_daily(
     attributed: DataFrame,
     start: dt.date = DAILY_WINDOW_START,
     end: dt.date = DAILY_WINDOW_END,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Funnel per campaign per day it runs, within ``[start, end]``.
 
@@ -136,18 +137,20 @@ def campaign_daily(
     Interactions outside their campaign's dates are not counted. Campaign
     date ranges are exploded to days and equi-joined, so no range join or
     nested loop is planned; the exploded side is bounded by campaigns times
-    the window length.
+    the window length. ``rows`` may pass :func:`funnel_rows` computed once
+    for several funnels.
     """
     days = spark_calendar.filter(F.col("date_day").between(F.lit(start), F.lit(end))).select(
         F.col("date_day").alias("report_date")
     )
     running = _campaign_days(campaigns, start, end)
     calendar = days.join(running, "report_date", "left")
-    in_window = interactions_df.filter(
+    rows = funnel_rows(interactions_df, attributed) if rows is None else rows
+    in_window = rows.filter(
         (F.col("interaction_datetime") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
         & (F.col("interaction_datetime") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
     )
-    measures = funnel(funnel_rows(in_window, attributed), ["campaign_id", "interaction_date"])
+    measures = funnel(in_window, ["campaign_id", "interaction_date"])
     out = calendar.join(
         measures,
         (calendar["campaign_id"] == measures["campaign_id"]) & (calendar["report_date"] == measures["interaction_date"]),
@@ -160,9 +163,12 @@ def campaign_daily(
     )
 
 
-def campaign_lifetime(campaigns: DataFrame, interactions_df: DataFrame, attributed: DataFrame) -> DataFrame:
+def campaign_lifetime(
+    campaigns: DataFrame, interactions_df: DataFrame, attributed: DataFrame, rows: DataFrame | None = None
+) -> DataFrame:
     """Lifetime funnel per campaign, cost per acquired customer, revenue minus cost."""
-    measures = funnel(funnel_rows(interactions_df, attributed), ["campaign_id"])
+    rows = funnel_rows(interactions_df, attributed) if rows is None else rows
+    measures = funnel(rows, ["campaign_id"])
     return _lifetime_output(campaigns, measures)
 
 
@@ -176,9 +182,12 @@ def _lifetime_output(campaigns: DataFrame, measures: DataFrame) -> DataFrame:
     )
 
 
-def report_campaign_monthly(interactions_df: DataFrame, attributed: DataFrame) -> DataFrame:
+def report_campaign_monthly(
+    interactions_df: DataFrame, attributed: DataFrame, rows: DataFrame | None = None
+) -> DataFrame:
     """Funnel per campaign and month over all interactions, with no date window."""
-    rows = funnel_rows(interactions_df, attributed).withColumn("report_month", month_start(F.col("interaction_date")))
+    rows = funnel_rows(interactions_df, attributed) if rows is None else rows
+    rows = rows.withColumn("report_month", month_start(F.col("interaction_date")))
     measures = funnel(rows, ["campaign_id", "report_month"])
     return measures.select(
         "campaign_id", "report_month",
@@ -191,8 +200,9 @@ def report_campaign_monthly(interactions_df: DataFrame, attributed: DataFrame) -
     )
 
 
-# Relative standard deviation of the HyperLogLog++ sketches in the fast variants.
-APPROX_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ sketches in the fast variants:
+# 0.015 gives 8192 registers, so a 5% error is more than four deviations away.
+APPROX_RSD = 0.015
 
 
 def campaign_lifetime_approx(

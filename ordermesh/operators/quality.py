@@ -180,36 +180,63 @@ def not_null_violation_counts(tables: Mapping[str, DataFrame], rules=NOT_NULL_RU
     return _with_passed(_union(frames))
 
 
+def _rule_names(tables: Mapping[str, DataFrame], names: list[str]) -> DataFrame:
+    """The rule catalogue as a one-column DataFrame, so rules without offenders report 0."""
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame([(n,) for n in names], "rule string")
+
+
+def _counts_per_rule(tables: Mapping[str, DataFrame], names: list[str], found: DataFrame) -> DataFrame:
+    """``found`` has one row per violation and a ``rule`` column; count per rule, 0 if none."""
+    per_rule = found.groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
+    counted = _rule_names(tables, names).join(per_rule, "rule", "left").select(
+        "rule", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("violations")
+    )
+    return _with_passed(counted)
+
+
+def _tagged(df: DataFrame, rule: str, column: str) -> DataFrame:
+    """Non-NULL values of ``column`` as text, tagged with their rule."""
+    return df.select(F.lit(rule).alias("rule"), F.col(column).cast("string").alias("value")).filter(
+        F.col("value").isNotNull()
+    )
+
+
 def unique_violation_counts(tables: Mapping[str, DataFrame], rules=UNIQUE_RULES) -> DataFrame:
-    """Distinct non-NULL values carried by two or more rows, per rule."""
-    frames = [
-        check_unique(tables[table], column).agg(*_result(f"{table}.{column}", F.count(F.lit(1))))
-        for table, column in rules
-    ]
-    return _with_passed(_union(frames))
+    """Distinct non-NULL values carried by two or more rows, per rule.
+
+    All rules share one aggregation keyed by (rule, value), so the suite
+    shuffles each checked column once in a single stage.
+    """
+    names = [f"{t}.{c}" for t, c in rules]
+    values = _union([_tagged(tables[t], n, c) for (t, c), n in zip(rules, names)])
+    repeated = values.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    return _counts_per_rule(tables, names, repeated)
 
 
 def accepted_values_violations(tables: Mapping[str, DataFrame], rules=ACCEPTED_VALUES_RULES) -> DataFrame:
     """Every offending value per rule, written as text, with its row count."""
-    frames = [
-        check_accepted_values(tables[table], column, values).select(
-            F.lit(f"{table}.{column}").alias("rule"),
-            F.col(column).cast("string").alias("value"),
-            F.col("n_records").cast("long").alias("n_records"),
-        )
+    offending = _union([
+        tables[table].filter(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
+        .select(F.lit(f"{table}.{column}").alias("rule"), F.col(column).cast("string").alias("value"))
         for table, column, values in rules
-    ]
-    return _union(frames)
+    ])
+    return offending.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def relationship_violation_counts(tables: Mapping[str, DataFrame], rules=RELATIONSHIP_RULES) -> DataFrame:
-    """Child rows with a dangling non-NULL key, per rule (repeats counted)."""
-    frames = []
-    for child, column, parent, parent_column in rules:
-        keys = tables[parent].select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull())
-        dangling = tables[child].select(column).filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        frames.append(dangling.agg(*_result(relationship_rule_name(child, column, parent, parent_column), F.count(F.lit(1)))))
-    return _with_passed(_union(frames))
+    """Child rows with a dangling non-NULL key, per rule (repeats counted).
+
+    Child keys and parent keys of every rule are tagged with the rule and
+    compared in one anti-join on (rule, key).
+    """
+    names = [relationship_rule_name(*r) for r in rules]
+    children = _union([_tagged(tables[child], n, col) for (child, col, _, _), n in zip(rules, names)])
+    parents = _union([
+        _tagged(tables[parent], n, pcol) for (_, _, parent, pcol), n in zip(rules, names)
+    ]).distinct()
+    dangling = children.join(parents, ["rule", "value"], "left_anti")
+    return _counts_per_rule(tables, names, dangling)
 
 
 def range_and_expression_violation_counts(
@@ -232,14 +259,8 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     For accepted-values rules the violation count is the number of distinct
     offending values; rules without offenders report 0.
     """
-    accepted = accepted_values_violations(tables).groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
-    accepted_all = tables["dim_campaign"].sparkSession.createDataFrame(
-        [(f"{t}.{c}",) for t, c, _ in ACCEPTED_VALUES_RULES], "rule string"
-    )
-    accepted_counts = _with_passed(
-        accepted_all.join(accepted, "rule", "left").select(
-            "rule", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("violations")
-        )
+    accepted_counts = _counts_per_rule(
+        tables, [f"{t}.{c}" for t, c, _ in ACCEPTED_VALUES_RULES], accepted_values_violations(tables)
     )
     parts = [
         (not_null_violation_counts(tables), "not_null"),

@@ -42,9 +42,10 @@ MODELS: list[Model] = [
     *[_view(name) for name in DETAIL_VIEWS],
     _table("dim_date", lambda ctx: dimensions.dim_date(ctx.spark)),
     _table("campaign_daily", lambda ctx: marketing.campaign_daily(
-        ctx.table("dim_date"), ctx.dim_campaign, ctx.interactions, ctx.attributed_orders), "dim_date"),
+        ctx.table("dim_date"), ctx.dim_campaign, ctx.interactions, ctx.attributed_orders,
+        rows=ctx.funnel_rows), "dim_date"),
     _table("campaign_lifetime", lambda ctx: marketing.campaign_lifetime(
-        ctx.dim_campaign, ctx.interactions, ctx.attributed_orders)),
+        ctx.dim_campaign, ctx.interactions, ctx.attributed_orders, rows=ctx.funnel_rows)),
     _table("customer_profile", lambda ctx: marketing.customer_profile(
         ctx.dim_customer, ctx.sources.app_sessions, ctx.attributed_orders, ctx.interactions)),
     _table("customer_acquisition", lambda ctx: marketing.customer_acquisition(
@@ -61,7 +62,7 @@ MODELS: list[Model] = [
         ctx.dim_restaurant, ctx.attributed_orders, ctx.tickets)),
     _table("complaints_daily", lambda ctx: support.complaints_daily(ctx.tickets)),
     _table("report_campaign_monthly", lambda ctx: marketing.report_campaign_monthly(
-        ctx.interactions, ctx.attributed_orders)),
+        ctx.interactions, ctx.attributed_orders, rows=ctx.funnel_rows)),
     _table("report_acquisition", lambda ctx: ctx.table("customer_acquisition"), "customer_acquisition"),
     _table("report_retargeting", lambda ctx: ctx.table("customer_retargeting"), "customer_retargeting"),
     _table("report_driver_performance", lambda ctx: ctx.table("driver_profile"), "driver_profile"),
@@ -128,7 +129,7 @@ def build_all(ctx: BuildContext) -> DataFrame:
     folder first and shared by every summary. Each table is replaced whole,
     so a rerun after an interrupted build yields the same tables.
     """
-    ctx.materialize_details()
+    ctx.materialize_details(funnel=True)
     ctx.publish_views()
     counts = []
     for model in MODELS:

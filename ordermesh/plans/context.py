@@ -3,9 +3,10 @@
 Detail views are defined once per context and shared by every model built
 from it, so a job that needs ``attributed_orders`` three times plans it from
 one definition. :meth:`BuildContext.materialize_details` writes the two
-expensive views (the attribution join and the status-log pivot) to the scratch
-folder and serves later reads from there, which cuts their lineage and keeps
-them from being recomputed by every table of a full build.
+expensive views (the attribution join and the status-log pivot), and on
+request the weighted interactions the funnels share, to the scratch folder and
+serves later reads from there, which cuts their lineage and keeps them from
+being recomputed by every table of a full build.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dimensions, facts
+from ..operators import dimensions, facts, marketing
 from ..sources import Sources, TableStore, default_store, scratch_root
 
 DETAIL_VIEWS = [
@@ -78,6 +79,13 @@ class BuildContext:
     def _order_milestones_view(self) -> DataFrame:
         return facts.order_milestones(self.sources.order_status_logs)
 
+    @property
+    def funnel_rows(self) -> DataFrame:
+        """Interactions with their attributed-order match weights, for the funnels."""
+        if "funnel_rows" in self._materialized:
+            return self._materialized["funnel_rows"]
+        return marketing.funnel_rows(self.interactions, self.attributed_orders)
+
     @cached_property
     def driver_incentives(self) -> DataFrame:
         return facts.driver_incentives(self.sources.driver_incentive_logs)
@@ -104,12 +112,17 @@ class BuildContext:
         for name in DETAIL_VIEWS:
             self.store.publish_view(self.view_definition(name), name)
 
-    def materialize_details(self) -> None:
-        """Write the attribution join and milestone pivot once, then read them back."""
+    def materialize_details(self, funnel: bool = False) -> None:
+        """Write the attribution join and milestone pivot once, then read them back.
+
+        With ``funnel``, also the interactions weighted by attributed orders,
+        which the daily, lifetime and monthly funnels share.
+        """
         root = scratch_root(self.spark, self.store)
-        for name in ("attributed_orders", "order_milestones"):
+        for name in ("attributed_orders", "order_milestones") + (("funnel_rows",) if funnel else ()):
             path = f"{root}/{name}"
-            self.view_definition(name).write.mode("overwrite").parquet(path)
+            df = self.funnel_rows if name == "funnel_rows" else self.view_definition(name)
+            df.write.mode("overwrite").parquet(path)
             self._materialized[name] = self.spark.read.parquet(path)
 
     # -- stored tables ------------------------------------------------------

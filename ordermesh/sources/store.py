@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,10 +37,12 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        """Whether table ``name`` has been stored (a readable Parquet folder)."""
+        try:
+            self.read(name)
+        except AnalysisException:
+            return False
+        return True
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish ``df`` under ``name`` for SQL; the view is evaluated on read."""
