@@ -74,18 +74,20 @@ def funnel(rows: DataFrame, grain: list[str]) -> DataFrame:
     is_conversion = F.col("event_type") == "conversion"
     net = F.col("net_match_rows") > 0
     converting = is_conversion & net
-    items = F.filter(
-        F.array(
-            F.struct(F.lit(0).alias("kind"), F.col("interaction_id").alias("item")),
-            F.when(converting & F.col("customer_id").isNotNull(),
-                   F.struct(F.lit(1).alias("kind"), F.col("customer_id").alias("item"))),
-        ),
-        lambda x: x.isNotNull(),
+    items = F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("interaction_id").alias("item")),
+        F.when(converting & F.col("customer_id").isNotNull(),
+               F.struct(F.lit(1).alias("kind"), F.col("customer_id").alias("item"))),
+    )
+    exploded = (
+        rows.select(
+            *grain, "event_type", "ad_cost_thb", "revenue_thb", "is_new_customer",
+            "match_rows", "net_match_rows", F.explode(items).alias("it"),
+        )
+        .filter(F.col("it").isNotNull())
+        .select("*", F.col("it.kind").alias("kind"), F.col("it.item").alias("item"))
+        .drop("it")
     )
-    exploded = rows.select(
-        *grain, "event_type", "ad_cost_thb", "revenue_thb", "is_new_customer",
-        "match_rows", "net_match_rows", F.explode(items).alias("it"),
-    ).select("*", F.col("it.kind").alias("kind"), F.col("it.item").alias("item")).drop("it")
 
     kind_item = F.col("kind") == 0
     per_item = exploded.groupBy(*grain, "kind", "item").agg(
@@ -555,3 +557,27 @@ def customer_retargeting(attributed: DataFrame, campaigns: DataFrame, retention_
         F.try_divide(F.col("gap_sum").cast("double"), F.col("gap_rows").cast("double")).alias("avg_time_gap_original_return_order_day"),
         F.try_divide(F.col("retained").cast("double"), targeted).alias("ratio_retained_customer"),
     )
+
+
+def campaign_roas_by_channel(monthly: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Ad cost, net-order revenue and return on ad spend per channel and month.
+
+    Rolls :func:`report_campaign_monthly` up to the campaign's channel;
+    campaigns missing from the master table form a NULL channel. ``roas`` is
+    revenue divided by ad cost, NULL when the cost is not positive.
+    """
+    joined = monthly.join(campaigns.select("campaign_id", "channel"), "campaign_id", "left")
+    grouped = joined.groupBy("channel", "report_month").agg(
+        F.count_distinct("campaign_id").alias("cnt_campaign"),
+        F.sum("monthly_cnt_exposure").alias("total_exposure"),
+        F.sum("monthly_cnt_conversion").alias("total_conversion"),
+        F.sum("monthly_ad_cost_thb").alias("ad_cost_thb"),
+        F.sum("monthly_revenue_thb").alias("revenue_thb"),
+    )
+    return grouped.select(
+        "channel", "report_month", "cnt_campaign",
+        F.col("total_exposure").cast("long").alias("total_exposure"),
+        F.col("total_conversion").cast("long").alias("total_conversion"),
+        "ad_cost_thb", "revenue_thb",
+        F.when(F.col("ad_cost_thb") > 0, F.col("revenue_thb") / F.col("ad_cost_thb")).alias("roas"),
+    )

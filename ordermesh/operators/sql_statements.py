@@ -19,6 +19,7 @@ SQL_DIR = Path(__file__).parent
 READS: dict[str, list[str]] = {
     "customer_acquisition": ["customer_profile"],
     "report_acquisition": ["customer_acquisition"],
+    "campaign_roas_by_channel": ["report_campaign_monthly"],
     "report_retargeting": ["customer_retargeting"],
     "report_driver_performance": ["driver_profile"],
     "report_zone_heatmap": ["zone_heatmap"],

@@ -159,6 +159,12 @@ def campaign_budget_utilization(spark: SparkSession, location: str) -> DataFrame
     return marketing.campaign_budget_utilization(src.campaign_master, context(spark, location).interactions)
 
 
+def campaign_roas_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    catalog.rebuild_tables(ctx, ["report_campaign_monthly"])
+    return marketing.campaign_roas_by_channel(ctx.table("report_campaign_monthly"), ctx.dim_campaign)
+
+
 def orders_with_multiple_conversions(spark: SparkSession, location: str) -> DataFrame:
     return marketing.orders_with_multiple_conversions(context(spark, location).interactions)
 
