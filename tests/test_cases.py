@@ -237,3 +237,64 @@ def test_source_validation_names_table_and_column(spark):
     df = spark.createDataFrame([("O1", "x", "2024-01-01")], "order_id string, status string, status_datetime string")
     with pytest.raises(SourceSchemaError, match="order_status_logs: column status_datetime is string"):
         validate_source(df, "order_status_logs")
+
+
+def test_row_multiplication_in_unit_economics(spark):
+    orders = frame(spark, "order_transactions", [
+        {"order_id": "O1", "driver_id": "D1", "order_status": "completed", "order_datetime": T(2024, 1, 1, 12),
+         "pickup_datetime": T(2024, 1, 1, 12, 10), "delivery_datetime": T(2024, 1, 1, 12, 40), "total_amount": 100.0,
+         "delivery_zone": "metro"},
+    ])
+    ix = facts.interactions(frame(spark, "campaign_interactions", [
+        {"interaction_id": "I1", "campaign_id": "K1", "order_id": "O1", "event_type": "conversion", "ad_cost": 1.0},
+        {"interaction_id": "I2", "campaign_id": "K2", "order_id": "O1", "event_type": "conversion", "ad_cost": 2.0},
+    ]))
+    tickets = facts.tickets(frame(spark, "support_tickets", [
+        {"ticket_id": "T1", "order_id": "O1", "compensation_amount": 0.0},
+        {"ticket_id": "T2", "order_id": "O1", "compensation_amount": 5.0},
+    ]))
+    incentives = facts.driver_incentives(frame(spark, "driver_incentive_logs", []))
+    attributed = facts.attributed_orders(orders, ix)
+    assert attributed.count() == 2
+    economics = fleet.order_economics(attributed, ix, incentives, tickets)
+    assert economics.count() == 8
+    assert economics.filter("is_compensation_order").count() == 8
+    report = fleet.report_incentive_impact(economics, attributed).collect()
+    assert [(r.incentive_program, r.revenue_thb, r.cnt_completed_order) for r in report] == [("No Incentive", 1600.0, 0)]
+
+
+def test_heatmap_speed_and_incentive_acceptance(spark):
+    orders = frame(spark, "order_transactions", [
+        {"order_id": f"O{i}", "driver_id": "D1", "restaurant_id": "R1", "order_status": "completed",
+         "order_datetime": T(2024, 1, 1, 12, i), "pickup_datetime": None if i == 3 else T(2024, 1, 1, 13),
+         "delivery_datetime": T(2024, 1, 1, 14), "delivery_zone": "metro", "total_amount": 10.0,
+         "delivery_distance_km": [3.0, 6.0, None, None][i]}
+        for i in range(4)
+    ])
+    logs = frame(spark, "order_status_logs", [
+        row for i in range(2) for row in (
+            {"order_id": f"O{i}", "status": "created", "status_datetime": T(2024, 1, 1, 12, 0)},
+            {"order_id": f"O{i}", "status": "completed", "status_datetime": T(2024, 1, 1, 12, 15)},
+        )
+    ])
+    no_ix = facts.interactions(frame(spark, "campaign_interactions", []))
+    attributed = facts.attributed_orders(orders.filter("order_id IN ('O0', 'O1')"), no_ix)
+    restaurants = dimensions.dim_restaurant(frame(spark, "restaurants_master", [{"restaurant_id": "R1", "city": "Chiang Mai"}]))
+    drivers = dimensions.dim_driver(frame(spark, "drivers_master", [{"driver_id": "D1", "region": "metro", "active_status": "active"}]))
+    no_tickets = facts.tickets(frame(spark, "support_tickets", []))
+    heat = fleet.zone_heatmap(attributed, facts.order_milestones(logs), restaurants, no_tickets, drivers).collect()
+    for r in heat:
+        assert r.avg_delivery_speed_kmh == pytest.approx(0.00125)
+        assert r.avg_delivery_time_sec == 900.0
+    assert {(r.city, r.cnt_driver_active) for r in heat} == {("all", 1), ("Chiang Mai", None)}
+
+    incentives = facts.driver_incentives(frame(spark, "driver_incentive_logs", [
+        {"log_id": "L1", "driver_id": "D1", "incentive_program": "rush", "bonus_amount": 40.0,
+         "applied_date": dt.date(2024, 1, 1), "actual_deliveries": 4, "bonus_qualified": True, "region": "metro"},
+    ]))
+    all_orders = facts.attributed_orders(orders, no_ix)
+    economics = fleet.order_economics(all_orders, no_ix, incentives, no_tickets)
+    report = fleet.report_incentive_impact(economics, all_orders).collect()
+    assert [(r.incentive_program, r.acceptance_ratio, r.cnt_completed_order, r.bonus_amount_paid_thb) for r in report] == [
+        ("rush", 0.25, 4, 40.0)
+    ]
