@@ -9,6 +9,7 @@ currently stand, so rebuilding one model never recomputes its parents.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -98,20 +99,53 @@ def ensure_tables(ctx: BuildContext, names: list[str] | tuple[str, ...]) -> None
             build_table(ctx, name)
 
 
-def rebuild_tables(ctx: BuildContext, names: list[str] | tuple[str, ...]) -> None:
-    """Rebuild the named tables and every table parent they read, parents first."""
-    done: set[str] = set()
+# Tables built at once in a full build, as Spark jobs submitted from separate
+# threads; each still spreads over the whole cluster.
+DEFAULT_THREADS = 4
+
+
+def _with_parents(names: list[str] | tuple[str, ...]) -> list[str]:
+    """The named tables and every table parent they read, parents first."""
+    ordered: list[str] = []
 
     def visit(name: str) -> None:
-        if name in done:
+        if name in ordered:
             return
         for parent in MODELS_BY_NAME[name].table_parents:
             visit(parent)
-        build_table(ctx, name)
-        done.add(name)
+        ordered.append(name)
 
     for name in names:
         visit(name)
+    return ordered
+
+
+def dependency_levels(names: list[str]) -> list[list[str]]:
+    """Group tables into levels whose members read only tables of earlier levels."""
+    levels: list[list[str]] = []
+    placed: set[str] = set()
+    pending = list(names)
+    while pending:
+        ready = [n for n in pending if all(p in placed or p not in names for p in MODELS_BY_NAME[n].table_parents)]
+        levels.append(ready)
+        placed.update(ready)
+        pending = [n for n in pending if n not in placed]
+    return levels
+
+
+def rebuild_tables(ctx: BuildContext, names: list[str] | tuple[str, ...], threads: int = DEFAULT_THREADS) -> None:
+    """Rebuild the named tables and every table parent they read, parents first.
+
+    Tables of one dependency level are independent, so up to ``threads`` of
+    them run as concurrent Spark jobs.
+    """
+    for level in dependency_levels(_with_parents(names)):
+        if threads <= 1 or len(level) == 1:
+            for name in level:
+                build_table(ctx, name)
+            continue
+        with ThreadPoolExecutor(max_workers=min(threads, len(level))) as pool:
+            list(pool.map(lambda name: build_table(ctx, name), level))
 
 
 def _row_count(name: str, materialization: str, df: DataFrame) -> DataFrame:
@@ -122,21 +156,24 @@ def _row_count(name: str, materialization: str, df: DataFrame) -> DataFrame:
     )
 
 
-def build_all(ctx: BuildContext) -> DataFrame:
+def build_all(ctx: BuildContext, threads: int = DEFAULT_THREADS) -> DataFrame:
     """Build every model in dependency order; one row per model with its row count.
 
-    The attribution join and milestone pivot are written to the scratch
-    folder first and shared by every summary. Each table is replaced whole,
-    so a rerun after an interrupted build yields the same tables.
+    The attribution join, milestone pivot and weighted interactions are
+    written to the scratch folder first and shared by every summary. Tables
+    of one dependency level are built as concurrent jobs (``threads`` at a
+    time). Each table is replaced whole, so a rerun after an interrupted
+    build yields the same tables.
     """
     ctx.materialize_details(funnel=True)
     ctx.publish_views()
+    rebuild_tables(ctx, [m.name for m in MODELS if m.materialization == TABLE], threads)
     counts = []
     for model in MODELS:
         if model.materialization == VIEW:
             df = ctx.view(model.name)
         else:
-            df = build_table(ctx, model.name)
+            df = ctx.table(model.name)
             ctx.store.publish_view(df, model.name)
         counts.append(_row_count(model.name, model.materialization, df))
     return reduce(DataFrame.unionByName, counts)
