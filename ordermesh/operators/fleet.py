@@ -139,9 +139,10 @@ def order_economics(attributed: DataFrame, interactions_df: DataFrame, incentive
 
     Every attributed row is matched to every interaction and ticket naming its
     order and every incentive log of its driver, day and zone; rows multiply
-    as in the source model. Interactions and tickets without an order are
+    by design, one per combination. Interactions and tickets without an order are
     dropped before their joins (they can match nothing), and orders without a
-    driver or zone bypass the incentive join's shuffle.
+    driver or zone are salted so they spread over all tasks of the incentive
+    join instead of landing in one.
     """
     ads = interactions_df.filter(F.col("order_id").isNotNull()).select("order_id", F.col("ad_cost_thb").alias("ad_cost"))
     comps = tickets_df.filter(F.col("order_id").isNotNull()).select("order_id", F.col("compensation_amount_thb").alias("compensation"))
@@ -169,8 +170,8 @@ def order_economics(attributed: DataFrame, interactions_df: DataFrame, incentive
 def report_incentive_impact(economics: DataFrame, attributed: DataFrame) -> DataFrame:
     """Per incentive program: completed incentive orders, minutes, pickup share, cost, revenue.
 
-    The source report joins every economics row to every attributed row of
-    the same order. Both sides are first reduced per order (economics per
+    By definition every economics row meets every attributed row of the same
+    order, so counts and sums multiply. Both sides are first reduced per order (economics per
     order and program), and the join multiplies counts instead of rows.
     """
     label = F.coalesce(F.col("incentive_program"), F.lit(NO_INCENTIVE))

@@ -284,8 +284,8 @@ def customer_profile(
 ) -> DataFrame:
     """Per customer: activity, order spend, engagement, first touch and first conversion.
 
-    ``latest_active_datetime`` is the *earliest* session end, as the source
-    model defines it. Each input is reduced to one row per customer before the
+    ``latest_active_datetime`` is by definition the *earliest* session end,
+    not the latest; downstream retention figures rely on it. Each input is reduced to one row per customer before the
     joins, and all joins are on ``customer_id``, so the reduced inputs stay
     co-partitioned.
     """
@@ -294,14 +294,18 @@ def customer_profile(
         F.min("session_end").alias("latest_active_datetime"),
     )
 
+    # Counts, sums and times are hash-aggregated in two steps (per order, then
+    # per customer); the first attributed conversion and the first touch need
+    # a (time, campaign) minimum, which Spark aggregates by sorting, so they
+    # are taken in one step over just the rows that can supply them.
     net = F.col("is_net_order")
-    per_order = attributed.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id").agg(
+    customer_orders = attributed.filter(F.col("customer_id").isNotNull())
+    per_order = customer_orders.groupBy("customer_id", "order_id").agg(
         F.max(net).alias("any_net"),
         F.sum(F.when(net, F.col("total_amount_thb"))).alias("net_amount"),
         F.count(F.when(net, F.col("total_amount_thb"))).alias("net_amount_rows"),
         F.min("order_datetime").alias("first_dt"),
         F.max("order_datetime").alias("last_dt"),
-        _earliest(F.col("order_datetime"), F.col("campaign_id"), net & F.col("campaign_id").isNotNull()).alias("first_conv"),
     )
     orders = per_order.groupBy("customer_id").agg(
         F.count_if(F.col("any_net")).alias("total_net_orders"),
@@ -310,29 +314,37 @@ def customer_profile(
         F.try_divide(F.sum("net_amount"), F.sum("net_amount_rows").cast("double")).alias("avg_order_value_thb"),
         F.min("first_dt").alias("first_order_datetime"),
         F.max("last_dt").alias("latest_order_datetime"),
-        F.min("first_conv").alias("first_conv"),
+    )
+    first_conversion = (
+        customer_orders.filter(net & F.col("campaign_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(_earliest(F.col("order_datetime"), F.col("campaign_id")).alias("first_conv"))
     )
 
-    per_interaction = interactions_df.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "interaction_id").agg(
+    customer_touches = interactions_df.filter(F.col("customer_id").isNotNull())
+    per_interaction = customer_touches.groupBy("customer_id", "interaction_id").agg(
         F.max(F.col("event_type") == "click").alias("is_click"),
         F.max(F.col("event_type") == "conversion").alias("is_conversion"),
         F.sum("ad_cost_thb").alias("cost"),
         F.sum("revenue_thb").alias("revenue"),
-        _earliest(F.col("interaction_datetime"), F.col("campaign_id")).alias("first_touch"),
     )
     engagement = per_interaction.groupBy("customer_id").agg(
         F.count("interaction_id").alias("total_campaigns_engaged"),
         F.count_if(F.col("is_click")).alias("total_campaigns_clicked"),
         F.count_if(F.col("is_conversion")).alias("total_campaigns_converted"),
-        F.min("first_touch").alias("first_touch"),
         F.sum("cost").alias("cost"),
         F.sum("revenue").alias("revenue"),
     )
+    first_touch = customer_touches.groupBy("customer_id").agg(
+        _earliest(F.col("interaction_datetime"), F.col("campaign_id")).alias("first_touch")
+    )
 
     out = (
         customers.join(sessions, "customer_id", "left")
         .join(orders, "customer_id", "left")
+        .join(first_conversion, "customer_id", "left")
         .join(engagement, "customer_id", "left")
+        .join(first_touch, "customer_id", "left")
     )
     return out.select(
         "customer_id", "signup_date", "referral_source", "customer_segment", "is_active",

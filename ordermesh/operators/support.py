@@ -94,8 +94,8 @@ def resolved_complaints(tickets_df: DataFrame, issue_type: str) -> DataFrame:
 def complaint_ranking(profile: DataFrame, entity: str, histogram: str, top_name: str, top_n: int | None = None) -> DataFrame:
     """Entities with a non-empty complaint histogram, most complaints first.
 
-    ``ratio_complaint_total_assign_order`` is orders per complaint, as the
-    source report defines it. Ties in the ranking go to the smaller id.
+    ``ratio_complaint_total_assign_order`` is orders per complaint (not
+    complaints per order), which is how the report defines it. Ties in the ranking go to the smaller id.
     ``top_n`` keeps only the first rows (a top-k sort, not a full one).
     """
     ranked = profile.filter(F.size(F.col(histogram)) > 0).select(
