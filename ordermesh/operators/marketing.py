@@ -149,8 +149,9 @@ def campaign_daily(
     calendar = days.join(running, "report_date", "left")
     rows = funnel_rows(interactions_df, attributed) if rows is None else rows
     in_window = rows.filter(
-        (F.col("interaction_datetime") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
-        & (F.col("interaction_datetime") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
+        # Date literals cast to zone-less midnights, independent of any time zone.
+        (F.col("interaction_datetime") >= F.lit(start).cast("timestamp_ntz"))
+        & (F.col("interaction_datetime") < F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz"))
     )
     measures = funnel(in_window, ["campaign_id", "interaction_date"])
     out = calendar.join(
