@@ -514,60 +514,32 @@ def customer_retargeting(attributed: DataFrame, campaigns: DataFrame, retention_
 
     Rows per (campaign, strategy) for every retargeting campaign, plus one per
     strategy with campaign ``'all'``. In a strategy row a customer anchored in
-    two campaigns counts once, but adds spend and gap once per campaign.
+    two campaigns counts once, but adds spend and gap once per campaign. The
+    pairs are computed once and both grains come from one grouping-sets
+    aggregation over them; pairs number at most the conversions on
+    retargeting campaigns, so the grouping-sets copies stay small.
     """
     pairs = retargeting_pairs(attributed, campaigns, retention_days)
     retargeting = campaigns.filter(F.col("campaign_type") == "retargeting").select("campaign_id", "targeting_strategy")
-
-    per_campaign = retargeting.join(
-        pairs.groupBy("campaign_id").agg(
-            F.count("customer_id").alias("targeted"),
-            F.count_if("returned").alias("returned"),
-            F.count_if("retained").alias("retained"),
-            F.sum("spend").alias("spend"),
-            F.sum("gap").alias("gap_sum"),
-            F.count("gap").alias("gap_rows"),
-        ),
-        "campaign_id",
-        "left",
-    )
-    per_customer = (
-        pairs.join(retargeting, "campaign_id")
-        .groupBy("targeting_strategy", "customer_id")
-        .agg(F.max("returned").alias("returned"), F.max("retained").alias("retained"))
-        .groupBy("targeting_strategy")
-        .agg(
-            F.count("customer_id").alias("targeted"),
-            F.count_if("returned").alias("returned"),
-            F.count_if("retained").alias("retained"),
-        )
+    rows = retargeting.join(pairs, "campaign_id", "left")
+    customer = F.col("customer_id")
+    grouped = rows.groupingSets(
+        [["campaign_id", "targeting_strategy"], ["targeting_strategy"]], "campaign_id", "targeting_strategy"
+    ).agg(
+        F.count_distinct(customer).alias("targeted"),
+        F.count_distinct(F.when(F.col("returned"), customer)).alias("returned"),
+        F.count_distinct(F.when(F.col("retained"), customer)).alias("retained"),
+        F.sum("spend").alias("spend"),
+        F.avg("gap").alias("gap"),
     )
-    per_strategy_sums = per_campaign.groupBy("targeting_strategy").agg(
-        F.sum("spend").alias("spend"), F.sum("gap_sum").alias("gap_sum"), F.sum("gap_rows").alias("gap_rows"),
-    )
-    # A NULL strategy is a group of its own, so the two halves join null-safely.
-    per_strategy = per_strategy_sums.join(
-        per_customer.withColumnRenamed("targeting_strategy", "strategy"),
-        per_strategy_sums["targeting_strategy"].eqNullSafe(F.col("strategy")),
-        "left",
-    ).select(
-        F.lit(None).cast("string").alias("campaign_id"), "targeting_strategy",
-        F.coalesce(F.col("targeted"), F.lit(0)).alias("targeted"), "returned", "retained",
-        "spend", "gap_sum", "gap_rows",
-    )
-    both = per_campaign.select(
-        "campaign_id", "targeting_strategy",
-        F.coalesce(F.col("targeted"), F.lit(0)).alias("targeted"), "returned", "retained",
-        "spend", "gap_sum", "gap_rows",
-    ).unionByName(per_strategy)
     targeted = F.col("targeted").cast("double")
-    return both.select(
+    return grouped.select(
         label_all("campaign_id"),
         label_all("targeting_strategy"),
-        F.col("targeted").cast("long").alias("cnt_customers_targeted"),
+        F.col("targeted").alias("cnt_customers_targeted"),
         F.try_divide(F.col("returned").cast("double"), targeted).alias("ratio_returned_customer"),
         F.col("spend").alias("total_spend_after_retarget_thb"),
-        F.try_divide(F.col("gap_sum").cast("double"), F.col("gap_rows").cast("double")).alias("avg_time_gap_original_return_order_day"),
+        F.col("gap").alias("avg_time_gap_original_return_order_day"),
         F.try_divide(F.col("retained").cast("double"), targeted).alias("ratio_retained_customer"),
     )
 
