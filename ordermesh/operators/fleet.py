@@ -430,3 +430,57 @@ def order_economics_per_order(
         compensation.alias("compensation_cost_thb"), cost.alias("cost_thb"),
         (F.col("total_amount") - cost).alias("margin_thb"),
     )
+
+
+def driver_incentive_roi(attributed: DataFrame, incentives: DataFrame) -> DataFrame:
+    """Extra completed orders bought by each incentive program, and their cost.
+
+    A driver-day is a (driver, order date, zone) with orders. It belongs to
+    every program whose log names that driver, day and region, or to
+    ``'No Incentive'`` when none does. The baseline of a (zone, day) is the
+    mean number of completed orders of its no-incentive driver-days. Per
+    label: driver-days, completed orders, completed orders expected at the
+    baseline (driver-days whose zone-day has no baseline are left out of the
+    expectation and the extra), extra completed orders, bonus paid (qualified
+    bonuses of the matched logs, each log once) and bonus per extra order
+    (NULL unless the extra is positive).
+    """
+    days = (
+        attributed.filter(F.col("driver_id").isNotNull() & F.col("delivery_zone").isNotNull())
+        .withColumn("order_date", F.to_date("order_datetime"))
+        .groupBy("driver_id", "order_date", "delivery_zone")
+        .agg(F.count_distinct(F.when(F.col("is_net_order"), F.col("order_id"))).alias("completed"))
+    )
+    logs = _incentive_keys(incentives, "log_id", "incentive_program", "bonus_amount_thb", "bonus_qualified")
+    labelled = days.join(logs, ["driver_id", "order_date", "delivery_zone"], "left").withColumn(
+        "label", F.coalesce(F.col("incentive_program"), F.lit(NO_INCENTIVE))
+    )
+    baseline = (
+        labelled.filter(F.col("log_id").isNull())
+        .groupBy("delivery_zone", "order_date")
+        .agg(F.avg("completed").alias("baseline"))
+    )
+    per_day = labelled.groupBy("label", "driver_id", "order_date", "delivery_zone").agg(
+        F.max("completed").alias("completed")
+    ).join(baseline, ["delivery_zone", "order_date"], "left")
+    bonus = (
+        labelled.filter(F.col("log_id").isNotNull())
+        .groupBy("label", "log_id")
+        .agg(F.max(F.when(F.col("bonus_qualified"), F.col("bonus_amount_thb"))).alias("bonus"))
+        .groupBy("label")
+        .agg(F.sum("bonus").alias("bonus_paid_thb"))
+    )
+    grouped = per_day.groupBy("label").agg(
+        F.count(F.lit(1)).alias("cnt_driver_day"),
+        F.sum("completed").alias("cnt_completed_order"),
+        F.sum(F.when(F.col("baseline").isNotNull(), F.col("baseline"))).alias("expected_completed_order"),
+        F.sum(F.when(F.col("baseline").isNotNull(), F.col("completed") - F.col("baseline"))).alias("extra_completed_order"),
+    ).join(bonus, "label", "left")
+    return grouped.select(
+        F.col("label").alias("incentive_program"),
+        "cnt_driver_day",
+        F.col("cnt_completed_order").cast("long").alias("cnt_completed_order"),
+        "expected_completed_order", "extra_completed_order", "bonus_paid_thb",
+        F.when(F.col("extra_completed_order") > 0, F.col("bonus_paid_thb") / F.col("extra_completed_order"))
+        .alias("bonus_per_extra_order_thb"),
+    )

@@ -208,6 +208,11 @@ def incentive_impact_baseline(spark: SparkSession, location: str) -> DataFrame:
     return fleet.incentive_impact_baseline(ctx.attributed_orders, ctx.driver_incentives)
 
 
+def driver_incentive_roi(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    return fleet.driver_incentive_roi(ctx.attributed_orders, ctx.driver_incentives)
+
+
 def incentive_participation(spark: SparkSession, location: str) -> DataFrame:
     return fleet.incentive_participation(context(spark, location).driver_incentives)
 
