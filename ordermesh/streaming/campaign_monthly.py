@@ -3,12 +3,14 @@
 Interactions stream in; the order table is read as it stands. A conversion
 changes how many attributed order rows every interaction naming that order
 matches, whatever month that interaction fell in. Each micro-batch therefore
-(1) appends its interactions, partitioned by month, under its batch id,
-(2) finds the months it touched: its own months and the months of earlier
-interactions naming an order it converted, and (3) recomputes
-:func:`report_campaign_monthly` for those months only, from the arrived
-interactions of those months and every arrived conversion, replacing just
-those month partitions of the result.
+(1) appends its interactions, partitioned by month, under its batch id, and
+separately the few that name an order, (2) finds the months it touched: its
+own months and the months of earlier interactions naming an order it
+converted, and (3) recomputes :func:`report_campaign_monthly` for those months
+only, from the arrived interactions of those months, the arrived conversions
+and just the orders those interactions name, replacing only those month
+partitions of the result. Per batch, the work grows with the touched months
+and the order-naming history, not with all interactions ever received.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ def campaign_monthly_stream(
 ) -> None:
     """Process every interaction file under ``source`` not yet seen, then stop."""
     arrived_root = f"{sink}/arrived"
+    linked_root = f"{sink}/linked"
     result_root = f"{sink}/result"
     stream = (
         spark.readStream.schema(SOURCE_SCHEMAS["campaign_interactions"])
@@ -55,17 +58,20 @@ def campaign_monthly_stream(
             return
         dated = batch.withColumn(MONTH, month_start(F.col("interaction_datetime")))
         dated.write.mode("overwrite").partitionBy(MONTH).parquet(f"{arrived_root}/batch_id={batch_id}")
+        dated.filter(F.col("order_id").isNotNull()).write.mode("overwrite").parquet(f"{linked_root}/batch_id={batch_id}")
         arrived = spark.read.schema(arrived_schema).parquet(arrived_root)
+        linked = spark.read.schema(arrived_schema).parquet(linked_root)
         converted = dated.filter((F.col("event_type") == "conversion") & F.col("order_id").isNotNull()).select("order_id")
-        relinked = arrived.filter(F.col("order_id").isNotNull()).join(converted, "order_id", "left_semi").select(MONTH)
+        relinked = linked.join(converted, "order_id", "left_semi").select(MONTH)
         # Months touched by one micro-batch: a bounded handful of dates.
         months = [r[0] for r in dated.select(MONTH).union(relinked).distinct().collect() if r[0] is not None]
         if not months:
             return
-        touched = arrived.filter(F.col(MONTH).isin(months)).drop(MONTH, "batch_id")
-        all_conversions = arrived.filter(F.col("event_type") == "conversion").drop(MONTH, "batch_id")
-        attributed = attributed_orders(order_transactions, interactions(all_conversions))
-        summary = report_campaign_monthly(interactions(touched), attributed)
+        touched = interactions(arrived.filter(F.col(MONTH).isin(months)).drop(MONTH, "batch_id"))
+        named = touched.filter(F.col("order_id").isNotNull()).select("order_id")
+        orders = order_transactions.join(named, "order_id", "left_semi")
+        conversions = interactions(linked.filter(F.col("event_type") == "conversion").drop(MONTH, "batch_id"))
+        summary = report_campaign_monthly(touched, attributed_orders(orders, conversions))
         (
             summary.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
