@@ -3,8 +3,8 @@
 Each ``check_*`` returns the violating rows; an empty result passes. NULL
 passes every check except :func:`check_not_null`. The ``*_violation_counts``
 functions evaluate the declared rules over a mapping of table name to
-DataFrame and return one row per rule. Not-null, range and condition rules on
-one table share one aggregation pass; uniqueness, accepted-values and
+DataFrame and return one row per rule. The not-null rules of one table share
+one aggregation pass; uniqueness, accepted-values and
 relationship rules tag their values with the rule name and run as one shuffle
 per kind, so the suite's cost does not grow by a shuffle per rule.
 """
