@@ -40,7 +40,10 @@ def left_join_nonnull(
     salted_left = left.withColumn(
         SALT, F.when(any_null, F.pmod(F.xxhash64(*spread), F.lit(buckets))).otherwise(F.lit(0)).cast("long")
     )
-    # The right salt must not be a literal, or the optimizer would fold the
-    # salt comparison out of the equi-join keys.
-    salted_right = right.withColumn(SALT, F.when(F.col(keys[0]).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
+    # The right salt is always 0 but must not be foldable: a constant (also
+    # ``x * 0`` or a NULL test on a non-nullable key) lets the optimizer turn
+    # the salt comparison into a filter and drop it from the equi-join keys,
+    # and NULL-key rows would pile into one task again. A bitwise AND with 0
+    # stays an expression; a test checks the salt remains a join key.
+    salted_right = right.withColumn(SALT, F.xxhash64(F.col(keys[0])).bitwiseAND(F.lit(0)))
     return salted_left.join(salted_right, keys + [SALT], "left").drop(SALT)

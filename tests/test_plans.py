@@ -66,3 +66,30 @@ def test_scans_read_only_needed_columns(spark, ctx):
         "resolved_datetime:timestamp_ntz,status:string,csat_score:int>"
     )
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,resolved)]" in plan
+
+
+def test_null_join_keys_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from ordermesh.functions import left_join_nonnull
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # Nine rows in ten carry a NULL key, as interactions without an order do.
+        left = spark.range(20000).select(
+            F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).alias("k"), F.col("id").alias("v")
+        )
+        right = spark.range(0, 20000, 10).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("w"))
+
+        def largest_task(df):
+            return max(r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect())
+
+        assert largest_task(left.join(right, "k", "left")) >= 18000
+        salted = left_join_nonnull(left, right, "k", spread_by=["v"])
+        assert largest_task(salted) < 6000
+        assert salted.filter("w = 1").count() == 2000
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
