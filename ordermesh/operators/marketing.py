@@ -9,7 +9,8 @@ large share of them, so every exact distinct count is taken in two steps:
 first group by (grain, counted id), which spreads a hot campaign over all
 tasks and removes repeats, then count per grain with map-side combining.
 Interactions without an order (most of them) bypass the order join through
-:func:`~ordermesh.functions.left_join_nonnull`. The order side of that join is
+:func:`~ordermesh.functions.left_join_nonnull`, so they are shuffled only once,
+by the funnel's own aggregation. The order side of that join is
 first reduced to one row per order with its row counts, so an interaction's
 weight in cost and revenue sums is a multiplication, not a row explosion.
 """
@@ -55,7 +56,8 @@ def funnel_rows(interactions_df: DataFrame, attributed: DataFrame) -> DataFrame:
     for ``m`` joined rows (``k`` net); unmatched it stands for one row, none net.
     """
     weights = order_match_weights(attributed)
-    joined = left_join_nonnull(interactions_df, weights, "order_id", spread_by=["interaction_id"])
+    # Most interactions name no order: they skip the join's shuffle entirely.
+    joined = left_join_nonnull(interactions_df, weights, "order_id", split=True)
     return joined.select(
         "interaction_id", "campaign_id", "customer_id", "interaction_date",
         "interaction_datetime", "event_type", "ad_cost_thb", "revenue_thb", "is_new_customer",

@@ -205,9 +205,10 @@ def test_left_join_nonnull_equals_plain_left_join(spark):
         [("a", 1), ("a", 2), (None, 3), (None, 4), ("b", 5), ("c", 6)], "k string, v int")
     right = spark.createDataFrame([("a", 10), ("a", 11), ("b", 12), (None, 13)], "k string, w int")
     plain = sorted(left.join(right, "k", "left").collect(), key=str)
-    salted = sorted(left_join_nonnull(left, right, "k").collect(), key=str)
-    assert plain == salted
-    assert left_join_nonnull(left, right, "k").columns == ["k", "v", "w"]
+    for split in (False, True):
+        routed = left_join_nonnull(left, right, "k", split=split)
+        assert sorted(routed.collect(), key=str) == plain
+        assert routed.columns == ["k", "v", "w"]
 
 
 def test_campaign_calendar(spark):
