@@ -299,3 +299,35 @@ def test_heatmap_speed_and_incentive_acceptance(spark):
     assert [(r.incentive_program, r.acceptance_ratio, r.cnt_completed_order, r.bonus_amount_paid_thb) for r in report] == [
         ("rush", 0.25, 4, 40.0)
     ]
+
+
+def test_acquisition_grains_negative_retention_and_cohort(spark):
+    campaigns = dimensions.dim_campaign(frame(spark, "campaign_master", [
+        {"campaign_id": "K1", "campaign_type": "acquisition", "objective": "boost_new_customers", "channel": "tiktok"},
+    ]))
+    customers = dimensions.dim_customer(frame(spark, "customers_master", [{"customer_id": "C1"}, {"customer_id": "C2"}]))
+    sessions = frame(spark, "app_sessions", [
+        {"session_id": "S1", "customer_id": "C1", "session_start": T(2024, 1, 1, 8), "session_end": T(2024, 1, 1, 9)},
+        {"session_id": "S2", "customer_id": "C1", "session_start": T(2024, 3, 1, 8), "session_end": T(2024, 3, 1, 9)},
+    ])
+    orders = frame(spark, "order_transactions", [
+        {"order_id": "O1", "customer_id": "C1", "order_status": "completed", "order_datetime": T(2024, 2, 1, 12), "total_amount": 80.0},
+        {"order_id": "O2", "customer_id": "C2", "order_status": "canceled", "order_datetime": T(2024, 2, 1, 12), "total_amount": 50.0},
+        {"order_id": "O3", "customer_id": "C2", "order_status": "completed", "order_datetime": T(2024, 2, 2, 12), "total_amount": 50.0},
+    ])
+    ix = facts.interactions(frame(spark, "campaign_interactions", [
+        {"interaction_id": "I0", "campaign_id": "K1", "customer_id": "C1", "event_type": "impression",
+         "platform": "tiktok", "interaction_datetime": T(2024, 2, 1, 11, 59, 30), "ad_cost": 0.5},
+        {"interaction_id": "I1", "campaign_id": "K1", "customer_id": "C1", "order_id": "O1", "event_type": "conversion",
+         "platform": "google", "interaction_datetime": T(2024, 2, 1, 11, 59, 59), "ad_cost": 3.0},
+        {"interaction_id": "I3", "campaign_id": "K1", "customer_id": "C2", "order_id": "O3", "event_type": "conversion",
+         "platform": "google", "interaction_datetime": T(2024, 2, 2, 11), "ad_cost": 3.0},
+    ]))
+    attributed = facts.attributed_orders(orders, ix)
+    profile = marketing.customer_profile(customers, sessions, attributed, ix)
+    rows = marketing.customer_acquisition(profile, campaigns, ix).collect()
+    assert len(rows) == 15
+    assert {r.cnt_first_time_campaign_customer for r in rows} == {1}
+    full = next(r for r in rows if r.campaign_id == "K1")
+    assert (full.platform, full.total_ad_cost_thb) == ("tiktok", 0.5)
+    assert (full.avg_customer_retention_day, full.avg_interaction_order_sec, full.avg_purchase_value_thb) == (-31.0, 30.0, 80.0)
