@@ -331,3 +331,17 @@ def test_acquisition_grains_negative_retention_and_cohort(spark):
     full = next(r for r in rows if r.campaign_id == "K1")
     assert (full.platform, full.total_ad_cost_thb) == ("tiktok", 0.5)
     assert (full.avg_customer_retention_day, full.avg_interaction_order_sec, full.avg_purchase_value_thb) == (-31.0, 30.0, 80.0)
+
+
+def test_calendar_spans_both_bounds(spark):
+    days = dimensions.dim_date(spark)
+    assert days.count() == 22280
+    first, last = days.agg(F.min("date_day"), F.max("date_day")).first()
+    assert (first, last) == (dt.date(1990, 1, 1), dt.date(2050, 12, 31))
+    row = days.filter(F.col("date_day") == dt.date(2024, 2, 29)).first()
+    assert (row.day_of_week_iso, row.iso_week_start_date, row.month_end_date, row.quarter_of_year) == (
+        4, dt.date(2024, 2, 26), dt.date(2024, 2, 29), 1
+    )
+    assert (row.prior_date_day, row.next_date_day, row.prior_year_date_day) == (
+        dt.date(2024, 2, 28), dt.date(2024, 3, 1), dt.date(2023, 2, 28)
+    )
