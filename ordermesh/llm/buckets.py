@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.llm.groups import connected_groups
-from ordermesh.llm.shared import differing_bits, keep
+from ordermesh.llm.shared import differing_bits, keep, possibly_in
 
 
 def bucket_links(rows: DataFrame, bits: int, check: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -36,7 +36,8 @@ def bucket_links(rows: DataFrame, bits: int, check: Callable[[DataFrame], DataFr
         .where("low <> high")
         .where((F.col("members") > 2) | (F.bit_count("changed") <= bits))
     )
-    members = keep(rows.join(buckets.where("members > 2").select("key", "low", "high"), "key"))
+    crowded = buckets.where("members > 2").select("key", "low", "high", "members")
+    members = keep(possibly_in(rows, "key", crowded.select("key")).join(crowded, "key"))
     near = [buckets.where("members = 2").select("low", "high")]
     for end in ("low", "high"):
         ends = members.where(F.col("node") == F.col(end)).select("key", F.col("print").alias("end_print"))
@@ -47,8 +48,10 @@ def bucket_links(rows: DataFrame, bits: int, check: Callable[[DataFrame], DataFr
             .select(F.least("node", end).alias("low"), F.greatest("node", end).alias("high"))
         )
     groups = keep(connected_groups(check(near[0].unionByName(near[1]).unionByName(near[2]).distinct())))
+    # Of three members, each has met both others.
     labelled = keep(
-        members.select("key", "print", F.col("node").alias("member"))
+        members.where("members > 3")
+        .select("key", "print", F.col("node").alias("member"))
         .join(groups, F.col("member") == F.col("node"), "left")
         .select("key", "print", "member", F.coalesce("smallest", "member").alias("label"))
     )

@@ -62,20 +62,25 @@ def segment_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Of at most four differing bits, at most two fall in some pair of the three
     segments. A pair of segments gives keys from the codewords near each:
     words up to two bits apart share one of their (up to six) codewords, and
-    words one bit apart share one even if each keeps only its nearest codeword
-    and those of a higher index.
+    words one bit apart share one even if each keeps, besides its nearest
+    codeword, only about half of the others: of two codewords the same one is
+    named for both words.
     """
     prints = prints.astype(np.int64).view(np.uint64)
     near = []
     for first, width in SEGMENTS:
         words = prints >> np.uint64(first) & np.uint64((1 << width) - 1)
         index, counts = near_codewords(words)
-        above = counts & (index >= index[:, :1])
-        near.append((index, counts, above))
+        # Of two codewords, a rule that does not depend on their order names one,
+        # and names each codeword about as often, so that buckets fill evenly.
+        named = (index > index[:, :1]) ^ ((index ^ index[:, :1]) & 1 > 0)
+        named[:, 0] = True
+        chosen = counts & named
+        near.append((index, counts, chosen))
     positions, keys = [], []
     for pair, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-        (left, left_all, left_above), (right, right_all, right_above) = near[a], near[b]
-        wanted = left_above[:, :, None] & right_above[:, None, :]
+        (left, left_all, left_chosen), (right, right_all, right_chosen) = near[a], near[b]
+        wanted = left_chosen[:, :, None] & right_chosen[:, None, :]
         wanted[:, :, 0] |= left_all
         wanted[:, 0, :] |= right_all
         where, i, j = np.nonzero(wanted)

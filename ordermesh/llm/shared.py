@@ -26,3 +26,22 @@ def keep(frame: DataFrame) -> DataFrame:
 def differing_bits(left, right):
     """Number of bits in which two 64-bit integers differ."""
     return F.bit_count(F.col(left).bitwiseXOR(F.col(right)))
+
+
+def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose long ``column`` may occur in the only column of ``wanted``.
+
+    A table of bits goes to all tasks. It has 2^18 rows of 64 bits at most,
+    however many values are wanted, and lets through all wanted values and few
+    others, so that a join behind it moves little.
+    """
+    row = lambda name: F.shiftrightunsigned(F.xxhash64(name), 6).bitwiseAND(F.lit(2**18 - 1))
+    bit = lambda name: f"(1L << int(xxhash64(`{name}`) & 63))"
+    name = wanted.columns[0]
+    marks = wanted.groupBy(row(name).alias("_row")).agg(F.expr(f"bit_or({bit(name)})").alias("_marks"))
+    return (
+        rows.withColumn("_row", row(column))
+        .join(F.broadcast(marks), "_row")
+        .where(F.expr(f"_marks & {bit(column)}") != 0)
+        .select(*rows.columns)
+    )
