@@ -484,3 +484,26 @@ def driver_incentive_roi(attributed: DataFrame, incentives: DataFrame) -> DataFr
         F.when(F.col("extra_completed_order") > 0, F.col("bonus_paid_thb") / F.col("extra_completed_order"))
         .alias("bonus_per_extra_order_thb"),
     )
+
+
+def zone_on_time_delivery(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Share of completed orders delivered on time, per delivery zone and restaurant city.
+
+    An order that is late in any of its rows is late; one without a known flag
+    counts as neither. Rows are first reduced to one per order and group, which
+    spreads large zones over all tasks.
+    """
+    cities = restaurants.select("restaurant_id", "city")
+    per_order = (
+        orders.filter(F.col("order_status") == "completed")
+        .join(cities, "restaurant_id", "left")
+        .groupBy("delivery_zone", "city", "order_id")
+        .agg(F.max("is_late_delivery").alias("late"))
+    )
+    on_time, late = F.count_if(~F.col("late")), F.count_if(F.col("late"))
+    return per_order.groupBy("delivery_zone", "city").agg(
+        F.count("*").alias("cnt_completed_order"),
+        on_time.alias("cnt_on_time_order"),
+        late.alias("cnt_late_order"),
+        F.try_divide(on_time, on_time + late).alias("on_time_ratio"),
+    )

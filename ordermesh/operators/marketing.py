@@ -568,3 +568,72 @@ def campaign_roas_by_channel(monthly: DataFrame, campaigns: DataFrame) -> DataFr
         "ad_cost_thb", "revenue_thb",
         F.when(F.col("ad_cost_thb") > 0, F.col("revenue_thb") / F.col("ad_cost_thb")).alias("roas"),
     )
+
+
+def acquired_customer_active_days(
+    profile: DataFrame, campaigns: DataFrame, sessions: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """How long the customers acquired by each campaign stay active after their first order.
+
+    Acquired customers are those whose first order was their first attributed
+    conversion. Their last activity is the latest start or end of a session or
+    the latest order, whatever became of it.
+    """
+    acquired = profile.filter(F.col("first_order_datetime") == F.col("first_campaign_datetime_converted")).select(
+        "customer_id", "first_order_datetime", F.col("first_campaign_id_converted").alias("campaign_id")
+    )
+    activity = sessions.select("customer_id", F.greatest("session_start", "session_end").alias("at")).unionByName(
+        orders.select("customer_id", F.col("order_datetime").alias("at"))
+    )
+    latest = activity.groupBy("customer_id").agg(F.max("at").alias("latest"))
+    days = F.greatest(days_between(F.col("first_order_datetime"), F.col("latest")), F.lit(0)).cast("int")
+    per_campaign = (
+        acquired.join(latest, "customer_id", "left")
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("cnt_acquired_customer"),
+            F.avg(days).alias("avg_active_day"),
+            F.max(days).alias("max_active_day"),
+        )
+    )
+    return per_campaign.join(campaigns.select("campaign_id", "channel"), "campaign_id", "left").select(
+        "campaign_id", "channel", "cnt_acquired_customer", "avg_active_day", "max_active_day"
+    )
+
+
+def retargeting_reach(campaigns: DataFrame, interactions_df: DataFrame, orders: DataFrame) -> DataFrame:
+    """Previously active customers reached by each retargeting campaign, and how many ordered afterwards.
+
+    A customer was active before if their first completed order precedes the
+    first touch, and returned if their last one follows it; no pair of orders
+    has to meet.
+    """
+    own = campaigns.filter(F.col("campaign_type") == "retargeting").select("campaign_id", "targeting_strategy")
+    touches = (
+        interactions_df.join(own.select("campaign_id"), "campaign_id", "left_semi")
+        .groupBy("campaign_id", "customer_id")
+        .agg(F.min("interaction_datetime").alias("touched"))
+    )
+    bought = (
+        orders.filter((F.col("order_status") == "completed") & F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("order_datetime").alias("first_order"), F.max("order_datetime").alias("last_order"))
+    )
+    active = F.col("first_order") < F.col("touched")
+    reached = (
+        touches.join(bought, "customer_id", "left")
+        .groupBy("campaign_id")
+        .agg(
+            F.count("customer_id").alias("reached"),
+            F.count_if(active).alias("active"),
+            F.count_if(active & (F.col("last_order") > F.col("touched"))).alias("returned"),
+        )
+    )
+    return own.join(reached, "campaign_id", "left").select(
+        "campaign_id",
+        "targeting_strategy",
+        F.coalesce("reached", F.lit(0)).alias("cnt_reached_customer"),
+        F.coalesce("active", F.lit(0)).alias("cnt_previously_active_customer"),
+        F.coalesce("returned", F.lit(0)).alias("cnt_returned_customer"),
+        F.try_divide("returned", "active").alias("ratio_returned_customer"),
+    )

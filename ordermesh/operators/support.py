@@ -155,11 +155,11 @@ def restaurant_compensation(tickets_df: DataFrame) -> DataFrame:
     )
 
 
-def driver_complaint_resolution(tickets_df: DataFrame) -> DataFrame:
-    """Per driver: rider complaints, how many were resolved, in how long, and satisfaction."""
-    rider = tickets_df.filter((F.col("issue_type") == "rider") & F.col("driver_id").isNotNull())
+def _resolution_per(tickets_df: DataFrame, issue_type: str, entity: str) -> DataFrame:
+    """Complaints of one type per entity: how many were resolved, in how long, and satisfaction."""
+    own = tickets_df.filter((F.col("issue_type") == issue_type) & F.col(entity).isNotNull())
     resolved = F.col("status") == "resolved"
-    return rider.groupBy("driver_id").agg(
+    return own.groupBy(entity).agg(
         F.count_distinct("ticket_id").alias("cnt_ticket"),
         F.count_distinct(F.when(resolved, F.col("ticket_id"))).alias("cnt_resolved"),
         F.avg(F.when(resolved, minutes_crossed(F.col("opened_datetime"), F.col("resolved_datetime")))).alias("avg_resolve_min"),
@@ -167,6 +167,16 @@ def driver_complaint_resolution(tickets_df: DataFrame) -> DataFrame:
     )
 
 
+def driver_complaint_resolution(tickets_df: DataFrame) -> DataFrame:
+    """Per driver: rider complaints, how many were resolved, in how long, and satisfaction."""
+    return _resolution_per(tickets_df, "rider", "driver_id")
+
+
+def restaurant_complaint_resolution(tickets_df: DataFrame) -> DataFrame:
+    """Per restaurant: food complaints, how many were resolved, in how long, and satisfaction."""
+    return _resolution_per(tickets_df, "food", "restaurant_id")
+
+
 def repeat_order_after_complaint(tickets_df: DataFrame, attributed: DataFrame) -> DataFrame:
     """Whether each complaining customer placed net orders after the first complaint.
 

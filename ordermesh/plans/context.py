@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimensions, facts, marketing
-from ..sources import Sources, TableStore, default_store, scratch_root
+from ..sources import Sources, TableStore, default_store, new_build, scratch_root
 
 DETAIL_VIEWS = [
     "dim_campaign", "dim_customer", "dim_driver", "dim_restaurant",
@@ -118,11 +118,11 @@ class BuildContext:
         With ``funnel``, also the interactions weighted by attributed orders,
         which the daily, lifetime and monthly funnels share.
         """
-        root = scratch_root(self.spark, self.store)
+        root = f"{scratch_root(self.spark, self.store)}/{new_build()}"
         for name in ("attributed_orders", "order_milestones") + (("funnel_rows",) if funnel else ()):
             path = f"{root}/{name}"
             df = self.funnel_rows if name == "funnel_rows" else self.view_definition(name)
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             self._materialized[name] = self.spark.read.parquet(path)
 
     # -- stored tables ------------------------------------------------------

@@ -2,8 +2,8 @@
 
 Each job reads the raw tables under ``location``, runs one model or report
 and returns its result lazily. Jobs whose model is a stored table write it to
-the location's table store first (replacing the previous copy) and return the
-stored table; reports that publish a summary read that summary from the store.
+the location's table store first (as its newest build) and return the stored
+table. Parents are read as they are stored; only missing ones are built.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ def context(spark: SparkSession, location: str, store: TableStore | None = None)
 
 def _stored(spark: SparkSession, location: str, name: str) -> DataFrame:
     ctx = context(spark, location)
-    catalog.rebuild_tables(ctx, [name])
-    return ctx.table(name)
+    catalog.ensure_tables(ctx, catalog.MODELS_BY_NAME[name].table_parents)
+    return catalog.build_table(ctx, name)
 
 
 # -- sources, build and SQL ----------------------------------------------------
@@ -40,8 +40,9 @@ def ingest_sources(spark: SparkSession, location: str, store: TableStore | None
     """
     store = store or default_store(spark, location)
     counts = []
-    for name in ALL_SOURCES:
-        stored = store.write(read_source(spark, location, name), f"sources/{name}")
+    valid = {name: read_source(spark, location, name) for name in ALL_SOURCES}
+    for name, source in valid.items():
+        stored = store.write(source, f"sources/{name}")
         counts.append(stored.agg(F.lit(name).alias("source_name"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for df in counts[1:]:
@@ -285,6 +286,29 @@ def repeat_order_after_complaint(spark: SparkSession, location: str) -> DataFram
     return support.repeat_order_after_complaint(ctx.tickets, ctx.attributed_orders)
 
 
+def restaurant_complaint_resolution(spark: SparkSession, location: str) -> DataFrame:
+    return support.restaurant_complaint_resolution(context(spark, location).tickets)
+
+
+def zone_on_time_delivery(spark: SparkSession, location: str) -> DataFrame:
+    src = Sources(spark, location)
+    return fleet.zone_on_time_delivery(src.order_transactions, src.restaurants_master)
+
+
+def acquired_customer_active_days(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    catalog.ensure_tables(ctx, ["customer_profile"])
+    return marketing.acquired_customer_active_days(
+        ctx.table("customer_profile"), ctx.sources.campaign_master, ctx.sources.app_sessions,
+        ctx.sources.order_transactions,
+    )
+
+
+def retargeting_reach(spark: SparkSession, location: str) -> DataFrame:
+    src = Sources(spark, location)
+    return marketing.retargeting_reach(src.campaign_master, src.campaign_interactions, src.order_transactions)
+
+
 # -- data quality ----------------------------------------------------------------
 
 # Stored summaries that declared rules read.
@@ -306,7 +330,7 @@ def quality_tables(ctx: BuildContext, summaries: list[str] | None = None) -> dic
 def _quality_context(spark: SparkSession, location: str, summaries: list[str]) -> dict[str, DataFrame]:
     ctx = context(spark, location)
     ctx.materialize_details()
-    catalog.rebuild_tables(ctx, summaries)
+    catalog.ensure_tables(ctx, summaries)
     return quality_tables(ctx, summaries)
 
 

@@ -1,21 +1,35 @@
 """Stored tables, published views and ad hoc SQL.
 
-A :class:`TableStore` keeps each built table as Parquet under one root folder
-and replaces a table whole on every write. On a cluster the root must be a
-shared folder (HDFS, object store); :func:`default_store` places it under the
-session's ``spark.sql.warehouse.dir``.
+A :class:`TableStore` keeps each built table as Parquet under one root folder.
+Every write makes a new build in a folder of its own, and readers get the newest
+complete one. A table that was read before a rebuild therefore stays readable,
+several jobs can write one table at once, and a write that breaks off changes
+nothing. Old builds stay until someone removes them. On a cluster the root must
+be a shared folder (HDFS, object store); :func:`default_store` places it under
+the session's ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _safe_segment(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]+", "_", text.strip("/").split("/")[-1]) or "default"
+def _folder_name(path: str) -> str:
+    """Name for what belongs to ``path``: its last part, and a hash of all of it."""
+    path = path.rstrip("/")
+    last = re.sub(r"[^A-Za-z0-9_.-]+", "_", path.split("/")[-1]) or "default"
+    return f"{last}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
+def new_build() -> str:
+    """Name of a new build; names sort by time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -25,19 +39,25 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        """Store ``df`` as the newest build of table ``name`` and return that build."""
+        build = new_build()
+        path = f"{self.root}/{name}/data/{build}"
+        df.write.parquet(path)
+        # Readers learn of a build only once all of it is written.
+        self.spark.range(1).selectExpr(f"'{build}' AS build").coalesce(1).write.parquet(
+            f"{self.root}/{name}/builds/{build}"
+        )
+        return self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The newest complete build of table ``name``."""
+        builds = self.spark.read.schema("build string").parquet(f"{self.root}/{name}/builds/*")
+        newest = builds.selectExpr("max(build)").first()[0]
+        return self.spark.read.parquet(f"{self.root}/{name}/data/{newest}")
 
     def exists(self, name: str) -> bool:
-        """Whether table ``name`` has been stored (a readable Parquet folder)."""
+        """Whether table ``name`` has a complete build."""
         try:
             self.read(name)
         except AnalysisException:
@@ -61,7 +81,7 @@ class TableStore:
 def default_store(spark: SparkSession, namespace: str) -> TableStore:
     """Store under ``<warehouse>/ordermesh/<namespace>`` of the current session."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return TableStore(spark, f"{warehouse.rstrip('/')}/ordermesh/{_safe_segment(namespace)}")
+    return TableStore(spark, f"{warehouse.rstrip('/')}/ordermesh/{_folder_name(namespace)}")
 
 
 def scratch_root(spark: SparkSession, store: TableStore) -> str:
@@ -74,5 +94,5 @@ def scratch_root(spark: SparkSession, store: TableStore) -> str:
     if not checkpoint_dir:
         checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint_dir:
-        return f"{checkpoint_dir.rstrip('/')}/ordermesh/{_safe_segment(store.root)}"
+        return f"{checkpoint_dir.rstrip('/')}/ordermesh/{_folder_name(store.root)}"
     return f"{store.root}/_intermediate"
