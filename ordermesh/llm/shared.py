@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def keep(frame: DataFrame) -> DataFrame:
-    """Store a frame in the cluster's checkpoint folder and cut its lineage.
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder that all machines of the cluster see.
 
-    The folder is the session's ``spark.checkpoint.dir``; where none is set, a
-    folder in the warehouse is used.
+    It lies in the session's checkpoint folder (``spark.checkpoint.dir``) or,
+    where none is set, in the warehouse.
     """
-    spark = frame.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
-    return frame.checkpoint()
+    return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
+
+
+def keep(frame: DataFrame) -> DataFrame:
+    """Store a frame as a table that all machines see, and cut its lineage."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark, "table")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def differing_bits(left, right):

@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm.shared import keep
+from ordermesh.llm.shared import shared_folder
 
 #: Ends every record; the writer puts it between the rows it writes.
 RECORD_END = "\r\n\r\n"
@@ -232,9 +232,7 @@ def archived_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
     """
     spark = pages.sparkSession
-    keep(spark.range(1))  # the session has a checkpoint folder from here on
-    folder = f"{spark.sparkContext.getCheckpointDir()}/warc-{uuid.uuid4().hex}"
-    records = read_records(archive_pages(pages, folder, least_bytes))
+    records = read_records(archive_pages(pages, shared_folder(spark, "warc"), least_bytes))
     kind = pages.schema["page_id"].dataType
     page = lambda column: F.nullif(F.regexp_extract(column, "<urn:page:(.*)>", 1), F.lit("none")).try_cast(kind)
     return records.select(
