@@ -6,8 +6,6 @@ the tables. ``run`` applies all of them to the table ``documents``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from ordermesh.llm.fuzzy_lines import without_repeated_lines
 from ordermesh.llm.near_documents import near_duplicates
 from ordermesh.llm.quality_network import fit_quality, quality_score
 from ordermesh.llm.queries import known_labels, standard_pieces, table
-from ordermesh.llm.shared import keep
+from ordermesh.llm.shared import shared_folder
 from ordermesh.llm.unigram_pieces import tokenised
 
 #: Documents with a lower quality score go.
@@ -65,8 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages; each result is stored in the checkpoint folder and read again."""
     docs = table(spark, sf_dir, "documents")
-    keep(spark.range(1))  # the session has a checkpoint folder from here on
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = shared_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
