@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 MARKER = "▁"
 #: Stretches that no piece crosses: a line feed, a word with the spaces before it, spaces.
@@ -23,7 +23,8 @@ _STRETCH = re.compile(r"\n| *[^ \n]+| +")
 #: Longer stretches are searched one by one.
 _SIDE_BY_SIDE = 40
 #: Stretches whose tokens a task remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 100_000
+_TEXTS_AT_ONCE = 400
 
 
 @dataclass
@@ -173,7 +174,7 @@ def best_cuts(pieces: Pieces, stretches: list[bytes]) -> list[np.ndarray]:
         rows, end = rows[end > 0], end[end > 0]
     result: list[np.ndarray] = [None] * count
     for row, original in enumerate(order):
-        result[original] = filled[row, place[row] :]
+        result[original] = filled[row, place[row] :].copy()
     return result
 
 
@@ -185,16 +186,20 @@ class Encoder:
         self.known: dict[str, np.ndarray] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        cut = [None if text is None else _STRETCH.findall(" " + text) if text else [] for text in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        for begin in range(0, len(cut), 200):
-            self._learn({x for own in cut[begin : begin + 200] if own for x in own if x not in self.known})
-        known = self.known
-        return [
-            None if own is None else np.concatenate([known[x] for x in own]) if own else np.zeros(0, np.int32)
-            for own in cut
-        ]
+        """Tokens of each text; a few texts are cut into stretches at a time."""
+        found = []
+        for begin in range(0, len(texts), _TEXTS_AT_ONCE):
+            if len(self.known) > _REMEMBERED:
+                self.known.clear()
+            part = texts[begin : begin + _TEXTS_AT_ONCE]
+            cut = [None if text is None else _STRETCH.findall(" " + text) if text else [] for text in part]
+            self._learn({x for own in cut if own for x in own if x not in self.known})
+            known = self.known
+            found += [
+                None if own is None else np.concatenate([known[x] for x in own]) if own else np.zeros(0, np.int32)
+                for own in cut
+            ]
+        return found
 
     def _learn(self, fresh: set[str]) -> None:
         # A marker that stands in the text itself must come back as such: it is spelled in bytes.
@@ -213,33 +218,29 @@ def decode(pieces: Pieces, tokens) -> str | None:
     return b"".join(map(pieces.spelling.__getitem__, tokens)).decode("utf-8", "replace")[1:]
 
 
-def encoded(text: Column, pieces: Pieces) -> Column:
-    """Column with the tokens of each text; null stays null, an empty text has none."""
-    encoders: list[Encoder] = []
-
-    @F.pandas_udf("array<int>")
-    def of_texts(texts: pd.Series) -> pd.Series:
-        if not encoders:
-            encoders.append(Encoder(pieces))
-        return pd.Series(encoders[0].encode(texts.tolist()), dtype=object)
-
-    return of_texts(text)
-
-
-def decoded(tokens: Column, pieces: Pieces) -> Column:
-    """Column with the text of each row of tokens."""
-
-    @F.pandas_udf("string")
-    def of_tokens(rows: pd.Series) -> pd.Series:
-        return pd.Series([decode(pieces, row) for row in rows], dtype=object)
-
-    return of_tokens(tokens)
+def tokenised(documents: DataFrame, pieces: Pieces) -> DataFrame:
+    """``doc_id``, ``tokens``, ``n_tokens`` and whether decoding gives the text back.
 
+    The tokens of a null text are null, those of an empty one are an empty array.
+    """
 
-def tokenised(documents: DataFrame, pieces: Pieces) -> DataFrame:
-    """``doc_id``, ``tokens``, ``n_tokens`` and whether decoding gives the text back."""
-    rows = documents.select("doc_id", "text", encoded(F.col("text"), pieces).alias("tokens"))
-    return rows.select(
-        "doc_id", "tokens", F.size(F.coalesce("tokens", F.array().cast("array<int>"))).alias("n_tokens"),
-        decoded(F.col("tokens"), pieces).eqNullSafe(F.col("text")).alias("restored"),
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(pieces)
+        for batch in batches:
+            # Small slices go out as soon as they are ready, so that long texts do not pile up.
+            for begin in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(begin, _TEXTS_AT_ONCE)
+                texts = part.column("text").to_pylist()
+                rows = encoder.encode(texts)
+                restored = [decode(pieces, row) == text for row, text in zip(rows, texts)]
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id"),
+                    "tokens": pa.array(rows, pa.list_(pa.int32())),
+                    "n_tokens": pa.array([0 if row is None else len(row) for row in rows], pa.int32()),
+                    "restored": pa.array(restored),
+                })
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, tokens array<int>, n_tokens int, restored boolean"
     )
