@@ -32,11 +32,15 @@ RECORDS_PER_READ = 500
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 of a text in upper-case base 32."""
-    bits = lambda i: F.conv(F.substring(F.sha1(payload), F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10)
-    digit = lambda i: F.floor(bits(i).cast("long") / F.pow(F.lit(32), 3 - i % 4)).cast("int") % 32
-    return F.concat_ws(
-        "", F.transform(F.lit(list(range(32))), lambda i: F.substring(F.lit(_BASE32), digit(i).cast("int") + 1, F.lit(1)))
-    )
+    def spelled(hexadecimal: Column) -> Column:
+        """Five hexadecimal digits give four of base 32."""
+        group = lambda i: F.conv(F.substring(hexadecimal, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10)
+        digit = lambda i: F.floor(group(i).cast("long") / F.pow(F.lit(32), 3 - i % 4)).cast("int") % 32
+        letter = lambda i: F.substring(F.lit(_BASE32), digit(i) + 1, F.lit(1))
+        return F.concat_ws("", F.transform(F.lit(list(range(32))), letter))
+
+    # As an element of an array, the digest is computed once, not for every letter.
+    return F.transform(F.array(F.sha1(payload)), spelled)[0]
 
 
 def with_originals(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
