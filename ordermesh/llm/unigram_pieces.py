@@ -25,6 +25,8 @@ _SIDE_BY_SIDE = 40
 #: Stretches whose tokens a task remembers.
 _REMEMBERED = 100_000
 _TEXTS_AT_ONCE = 400
+#: Stretches searched side by side; their tables take a few megabytes.
+_STRETCHES_AT_ONCE = 4096
 
 
 @dataclass
@@ -206,7 +208,10 @@ class Encoder:
         short, long = [], []
         for stretch in fresh:
             (long if len(stretch) > _SIDE_BY_SIDE else short).append(stretch)
-        self.known.update(zip(short, best_cuts(self.pieces, [x.encode("utf-8", "replace") for x in short])))
+        short.sort(key=len)
+        for begin in range(0, len(short), _STRETCHES_AT_ONCE):
+            part = short[begin : begin + _STRETCHES_AT_ONCE]
+            self.known.update(zip(part, best_cuts(self.pieces, [x.encode("utf-8", "replace") for x in part])))
         for stretch in long:
             self.known[stretch] = np.array(best_cut(self.pieces, stretch.encode("utf-8", "replace")), np.int32)
 
@@ -215,7 +220,7 @@ def decode(pieces: Pieces, tokens) -> str | None:
     """Text of a row of tokens."""
     if tokens is None:
         return None
-    return b"".join(map(pieces.spelling.__getitem__, tokens)).decode("utf-8", "replace")[1:]
+    return b"".join(map(pieces.spelling.__getitem__, np.asarray(tokens).tolist())).decode("utf-8", "replace")[1:]
 
 
 def tokenised(documents: DataFrame, pieces: Pieces) -> DataFrame:
