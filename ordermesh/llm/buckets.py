@@ -25,6 +25,9 @@ def bucket_links(rows: DataFrame, bits: int, check: Callable[[DataFrame], DataFr
     then compared with the rest, so a large group of copies never meets itself.
     """
     check = check or (lambda pairs: pairs)
+    # Most keys occur once: count bare keys first, so that few rows move whole.
+    shared = keep(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key"))
+    rows = keep(possibly_in(rows, "key", shared))
     buckets = keep(
         rows.groupBy("key")
         .agg(
@@ -37,7 +40,7 @@ def bucket_links(rows: DataFrame, bits: int, check: Callable[[DataFrame], DataFr
         .where((F.col("members") > 2) | (F.bit_count("changed") <= bits))
     )
     crowded = buckets.where("members > 2").select("key", "low", "high", "members")
-    members = keep(possibly_in(rows, "key", crowded.select("key")).join(crowded, "key"))
+    members = keep(rows.join(crowded, "key"))
     near = [buckets.where("members = 2").select("low", "high")]
     for end in ("low", "high"):
         ends = members.where(F.col("node") == F.col(end)).select("key", F.col("print").alias("end_print"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -16,8 +16,8 @@ from ordermesh.llm.golay import near_codewords
 from ordermesh.llm.groups import connected_groups
 from ordermesh.llm.shared import keep
 
-#: First bit and width of the three segments of a fingerprint.
-SEGMENTS = ((0, 22), (22, 21), (43, 21))
+#: First bit and width of the six segments of a fingerprint.
+SEGMENTS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 #: The keys find every pair up to this many differing bits.
 MOST_BITS = 4
 _LANES = np.uint64(0x0101010101010101)
@@ -56,36 +56,37 @@ def fingerprint(text: Column, width: int) -> Column:
     return of_texts(text)
 
 
+def _decoded_beside(equal: tuple[int, int]) -> tuple[int, int]:
+    """The two segments to decode beside two equal ones: those next in a circle.
+
+    Four differing bits leave some two segments equal whose decoded ones hold
+    at most two of the bits.
+    """
+    circle = [(equal[1] + step) % len(SEGMENTS) for step in range(1, len(SEGMENTS))]
+    return tuple(sorted([segment for segment in circle if segment not in equal][:2]))
+
+
 def segment_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket keys of fingerprints; returns (position of the fingerprint, key).
 
-    Of at most four differing bits, at most two fall in some pair of the three
-    segments. A pair of segments gives keys from the codewords near each:
-    words up to two bits apart share one of their (up to six) codewords, and
-    words one bit apart share one even if each keeps, besides its nearest
-    codeword, only about half of the others: of two codewords the same one is
-    named for both words.
+    A key joins two whole segments with the index of a codeword near two other
+    segments. Words up to two bits apart share one of their (up to six)
+    codewords, so every pair up to four bits apart shares a key. Random
+    fingerprints seldom do: a key tells about 31 bits apart.
     """
     prints = prints.astype(np.int64).view(np.uint64)
-    near = []
-    for first, width in SEGMENTS:
-        words = prints >> np.uint64(first) & np.uint64((1 << width) - 1)
-        index, counts = near_codewords(words)
-        # Of two codewords, a rule that does not depend on their order names one,
-        # and names each codeword about as often, so that buckets fill evenly.
-        named = (index > index[:, :1]) ^ ((index ^ index[:, :1]) & 1 > 0)
-        named[:, 0] = True
-        chosen = counts & named
-        near.append((index, counts, chosen))
+    part = [(prints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64) for first, width in SEGMENTS]
+    near = {}
     positions, keys = [], []
-    for pair, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-        (left, left_all, left_chosen), (right, right_all, right_chosen) = near[a], near[b]
-        wanted = left_chosen[:, :, None] & right_chosen[:, None, :]
-        wanted[:, :, 0] |= left_all
-        wanted[:, 0, :] |= right_all
-        where, i, j = np.nonzero(wanted)
+    for family, equal in enumerate(combinations(range(len(SEGMENTS)), 2)):
+        decoded = _decoded_beside(equal)
+        if decoded not in near:
+            near[decoded] = near_codewords(part[decoded[0]] << 11 | part[decoded[1]])
+        index, counts = near[decoded]
+        where, which = np.nonzero(counts)
+        exact = part[equal[0]] << 11 | part[equal[1]]
         positions.append(where)
-        keys.append(pair << 24 | left[where, i] << 12 | right[where, j])
+        keys.append(family << 34 | exact[where] << 12 | index[where, which])
     return np.concatenate(positions), np.concatenate(keys)
 
 

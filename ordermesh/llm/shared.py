@@ -37,11 +37,11 @@ def differing_bits(left, right):
     return F.bit_count(F.col(left).bitwiseXOR(F.col(right)))
 
 
-def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Rows whose long ``column`` may occur in the only column of ``wanted``.
+def marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Add ``_possible``: whether ``column`` may occur in the only column of ``wanted``.
 
     A table of bits goes to all tasks. It has 2^18 rows of 64 bits at most,
-    however many values are wanted, and lets through all wanted values and few
+    however many values are wanted, and marks all wanted values and few
     others, so that a join behind it moves little.
     """
     row = lambda name: F.shiftrightunsigned(F.xxhash64(name), 6).bitwiseAND(F.lit(2**18 - 1))
@@ -50,7 +50,11 @@ def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     marks = wanted.groupBy(row(name).alias("_row")).agg(F.expr(f"bit_or({bit(name)})").alias("_marks"))
     return (
         rows.withColumn("_row", row(column))
-        .join(F.broadcast(marks), "_row")
-        .where(F.expr(f"_marks & {bit(column)}") != 0)
-        .select(*rows.columns)
+        .join(F.broadcast(marks), "_row", "left")
+        .select(*rows.columns, F.expr(f"coalesce(_marks & {bit(column)}, 0) != 0").alias("_possible"))
     )
+
+
+def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``column`` may occur in the only column of ``wanted``; see ``marked``."""
+    return marked(rows, column, wanted).where("_possible").select(*rows.columns)
