@@ -107,21 +107,35 @@ def _estimate(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cohorts(rows: DataFrame, least: int) -> DataFrame:
-    """Name the group of each document: language and source, or wider where it is small."""
-    fine = F.to_json(F.struct("lang", "source"))
+    """Group that judges each language and source (``cohort``), wider where it is small.
+
+    ``around`` lists all such groups that hold its documents, so that a wide
+    group is estimated from everything in it and not from small sources alone.
+    """
+    # The first word keeps a null source apart from its whole language.
+    fine = F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))
+    language = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    corpus = F.lit("corpus")
     sizes = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("size"))
     wide = sizes.groupBy("lang").agg(F.sum("size").alias("lang_size")).withColumnRenamed("lang", "its_lang")
-    return (
-        sizes.join(wide, F.col("lang").eqNullSafe(F.col("its_lang")))
-        .select(
+    named = keep(
+        sizes.join(wide, F.col("lang").eqNullSafe(F.col("its_lang"))).select(
             F.col("lang").alias("of_lang"),
             F.col("source").alias("of_source"),
             F.when(F.col("size") >= least, fine)
-            .when(F.col("lang_size") >= least, F.to_json(F.struct("lang")))
-            .otherwise("{}")
+            .when(F.col("lang_size") >= least, language)
+            .otherwise(corpus)
             .alias("cohort"),
+            F.array(fine, language, corpus).alias("names"),
         )
     )
+    used = named.select(F.col("cohort").alias("name")).distinct()
+    return (
+        named.select("of_lang", "of_source", "cohort", F.explode("names").alias("name"))
+        .join(used, "name", "left_semi")
+        .groupBy("of_lang", "of_source", "cohort")
+        .agg(F.collect_list("name").alias("around"))
+    )
 
 
 def robust_outliers(
@@ -134,8 +148,9 @@ def robust_outliers(
     words in repeated passages. The others are kept while the squared
     Mahalanobis distance of their statistics is at most ``cutoff``. A language
     and source with fewer than ``least_rows`` such documents uses the estimate
-    of its language, or of the whole corpus. A null language or source is a
-    group like others; null texts count as empty.
+    of its whole language, or of the whole corpus where the language is small,
+    too. A null language or source is a group like others; null texts count as
+    empty.
     """
     failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
     rows = documents.select("doc_id", "lang", "source", counted(F.col("text")).alias("counts"))
@@ -148,7 +163,8 @@ def robust_outliers(
     rows = rows.join(
         cohorts, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left"
     ).drop("of_lang", "of_source", "lang", "source")
-    estimates = _concentrated(rows.where("not base_failed").select("cohort", "x"), steps)
+    members = rows.where("not base_failed").select(F.explode("around").alias("cohort"), "x")
+    estimates = _concentrated(members, steps)
     near = F.coalesce(_distance() <= cutoff, F.lit(True))
     return rows.join(estimates, "cohort", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & near).alias("kept"), _distance().alias("distance")
