@@ -14,7 +14,7 @@ from ordermesh.llm.fuzzy_lines import without_repeated_lines
 from ordermesh.llm.near_documents import near_duplicates
 from ordermesh.llm.quality_network import fit_quality, quality_score
 from ordermesh.llm.queries import known_labels, standard_pieces, table
-from ordermesh.llm.shared import shared_folder
+from ordermesh.llm.shared import keep, shared_folder
 from ordermesh.llm.unigram_pieces import tokenised
 
 #: Documents with a lower quality score go.
@@ -33,17 +33,39 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def _with_row_hash(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart even if their ids are null or repeated; only equal rows share it."""
+    return docs.withColumn("_row", F.xxhash64(*docs.columns, *[F.isnull(name) for name in docs.columns]))
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, null last."""
+    rows = _with_row_hash(docs)
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(order.alias("_order"), "text"), id_column="_order")
+    found = keep(
+        groups.groupBy(F.col("doc_id._row").alias("_row"))
+        .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("equal"))
+        .where("not first or equal > 1")
+    )
+    # Few rows are repeated as a whole, so only those move to become one.
+    repeated = rows.join(found.where("first"), "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.join(found, "_row", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as a mix by source weights takes them."""
-    times = mix(docs).where("times > 0").select("doc_id", F.col("times").alias("_times")).distinct()
-    repeated = docs.join(times, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times")))
-    return repeated.select(*docs.columns)
+    rows = _with_row_hash(docs)
+    times = (
+        mix(rows.select(F.col("_row").alias("doc_id"), "text", "source"))
+        .groupBy(F.col("doc_id").alias("_row"))
+        .agg(F.sum("times").alias("_times"), F.count("*").alias("_equal"))
+        .where("_times > 0")
+    )
+    taken = rows.join(keep(times), "_row")
+    # Equal rows become one, which is then taken as often as all of them.
+    once = taken.where("_equal = 1").unionByName(taken.where("_equal > 1").dropDuplicates(["_row"]))
+    return once.withColumn("_turn", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
