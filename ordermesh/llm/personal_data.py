@@ -24,6 +24,18 @@ _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]
 _LOCAL_PHONE = re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![\w-])")
 _SOCIAL_SECURITY = re.compile(r"(?<![\w.-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])")
 
+#: Characters of an account number by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 #: Words that make a kind likelier when they stand shortly before a span.
 CONTEXT = {
     "iban": re.compile(r"iban|account|bank|konto|compte|cuenta", re.IGNORECASE),
@@ -76,14 +88,33 @@ def _base_spans(text: str, has_digits: bool) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers; words in capitals behind a number, which the pattern takes along, are cut off."""
+    place = 0
+    while match := _IBAN.search(text, place):
+        start, end = match.span()
+        length = _IBAN_LENGTHS.get(match[0][:2])
+        if length:
+            ends = [i + 1 for i in range(start, end) if text[i] != " "]
+            end = ends[length - 1] if length <= len(ends) else start
+        whole = end > start and not text[end : end + 1].isalnum() and text[end : end + 1] != "_"
+        if whole and passes_mod_97(text[start:end].replace(" ", "")):
+            yield start, end
+            place = end
+        else:
+            place = start + 4
+
+
 def _added_spans(text: str, taken: list[tuple[str, int, int]], least_score: float) -> Iterator[tuple[str, int, int]]:
     """Spans of further kinds that no other span overlaps."""
     held = [(a, b) for _, a, b in taken]
-    for kind, pattern in (("iban", _IBAN), ("local_phone", _LOCAL_PHONE), ("social_security", _SOCIAL_SECURITY)):
-        for match in pattern.finditer(text):
-            start, end = match.span()
-            if kind == "iban" and not passes_mod_97(match[0].replace(" ", "")):
-                continue
+    proposed = {
+        "iban": _accounts(text),
+        "local_phone": (match.span() for match in _LOCAL_PHONE.finditer(text)),
+        "social_security": (match.span() for match in _SOCIAL_SECURITY.finditer(text)),
+    }
+    for kind, spans in proposed.items():
+        for start, end in spans:
             before = text[max(0, start - _CONTEXT_CHARS) : start]
             score = BASE_SCORE[kind] + CONTEXT_SCORE * bool(CONTEXT[kind].search(before))
             if score >= least_score and not any(a < end and start < b for a, b in held):

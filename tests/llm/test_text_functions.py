@@ -61,6 +61,11 @@ def test_spans_match_the_plain_patterns():
     assert passes_luhn("4111111111111111") and not passes_luhn("4111111111111112")
     assert passes_mod_97("GB82WEST12345698765432")
     assert find_spans("account GB82 WEST 1234 5698 7654 32")[1] == [("iban", 8, 35)]
+    # Sample numbers of the standard, made to stand before words in capitals and other numbers.
+    assert find_spans("IBAN BE68 5390 0754 7034 BIC KREDBEBB")[1] == [("iban", 5, 24)]
+    assert find_spans("IBAN BE68539007547034 KREDBEBB AB12 3456 7891 BE68 5390 0754 7034")[1] == [
+        ("iban", 5, 21), ("iban", 46, 65)
+    ]
     assert find_spans("0" * 9000 + ".0.0.0")[0][0][0] == "ip"
 
 
