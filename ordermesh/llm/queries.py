@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.llm.balanced_mix import mix
 from ordermesh.llm.fuzzy_lines import without_repeated_lines
+from ordermesh.llm.language_id import fit_languages, with_language
 from ordermesh.llm.multiset_hash import edited_fingerprints
 from ordermesh.llm.near_documents import near_duplicates
 from ordermesh.llm.personal_data import personal_data
@@ -92,3 +93,10 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data(table(spark, folder, "documents"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    documents = table(spark, folder, "documents")
+    model = fit_languages(documents.where(~held_out()))
+    return with_language(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
