@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import streaming
-from ..operators import fleet, marketing, quality, support
+from ..operators import attribution, fleet, marketing, quality, ratings, support, ticket_backlog
 from ..sources import ALL_SOURCES, Sources, TableStore, default_store, read_source, stream_source_path
 from . import catalog
 from .context import BuildContext
@@ -309,6 +309,31 @@ def retargeting_reach(spark: SparkSession, location: str) -> DataFrame:
     return marketing.retargeting_reach(src.campaign_master, src.campaign_interactions, src.order_transactions)
 
 
+def multi_touch_attribution(spark: SparkSession, location: str) -> DataFrame:
+    src = Sources(spark, location)
+    return attribution.multi_touch_attribution(src.order_transactions, src.campaign_interactions)
+
+
+def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    return attribution.customer_cohort_retention(Sources(spark, location).order_transactions)
+
+
+def ticket_status_daily(spark: SparkSession, location: str) -> DataFrame:
+    return ticket_backlog.ticket_status_daily(Sources(spark, location).support_ticket_status_logs)
+
+
+def rating_change_after_complaint(spark: SparkSession, location: str) -> DataFrame:
+    src = Sources(spark, location)
+    return ratings.rating_change_after_complaint(
+        src.rating_history, src.support_tickets, src.drivers_master, src.restaurants_master
+    )
+
+
+def incentive_driver_feedback(spark: SparkSession, location: str) -> DataFrame:
+    src = Sources(spark, location)
+    return ratings.incentive_driver_feedback(src.driver_incentive_logs, src.rating_history)
+
+
 # -- data quality ----------------------------------------------------------------
 
 # Stored summaries that declared rules read.

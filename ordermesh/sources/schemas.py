@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -21,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 S = StringType()
+LONG = LongType()
 D = DateType()
 TS = TimestampNTZType()
 DBL = DoubleType()
@@ -78,9 +80,15 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         ("opened_datetime", TS), ("resolved_datetime", TS), ("status", S),
         ("csat_score", INT), ("compensation_amount", DBL), ("resolved_by_agent_id", S),
     ),
+    "rating_history": _struct(
+        ("rating_id", LONG), ("driver_id", S), ("restaurant_id", S), ("rated_at", TS), ("rating", DBL),
+    ),
 }
 
-# Declared as a source but read by no model, so it is stored exactly as read.
+# Read by reports alone; the full build neither ingests nor needs it.
+REPORT_SOURCES: tuple[str, ...] = ("rating_history",)
+
+# Declared as a source without a schema, so it is stored exactly as read.
 UNVALIDATED_SOURCES: tuple[str, ...] = ("support_ticket_status_logs",)
 
-ALL_SOURCES: tuple[str, ...] = tuple(SOURCE_SCHEMAS) + UNVALIDATED_SOURCES
+ALL_SOURCES: tuple[str, ...] = tuple(x for x in SOURCE_SCHEMAS if x not in REPORT_SOURCES) + UNVALIDATED_SOURCES
