@@ -4,27 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.llm.groups import connected_groups
-from ordermesh.llm.shared import differing_bits, keep, possibly_in
+from ordermesh.llm.shared import keep, possibly_in
 
 
-def bucket_links(rows: DataFrame, bits: int, check: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def within_bits(bits: int) -> Callable[[Column, Column], Column]:
+    """Test of two prints: whether at most so many bits differ."""
+    return lambda left, right: F.bit_count(left.bitwiseXOR(right)) <= bits
+
+
+def bucket_links(rows: DataFrame, near: Callable[[Column, Column], Column], more_ends: int = 0) -> DataFrame:
     """Links that connect all nodes that share a bucket and are near each other.
 
-    ``rows`` has long columns ``key`` (the bucket), ``node`` and ``print``, each node once per
-    bucket. Two nodes are near if their prints differ in at most ``bits`` bits
-    and ``check``, which filters a frame of pairs (``low``, ``high``), keeps
-    them. Returns pairs whose connected groups equal those of all near pairs;
+    ``rows`` has long columns ``key`` (the bucket) and ``node``, and any ``print``, each node once per
+    bucket. Two nodes are near if ``near`` holds for their prints. Returns pairs whose connected groups equal those of all near pairs;
     pairs that are connected anyway may be missing.
 
     All members of a bucket are compared with its smallest and its largest node
-    first. Only members that this leaves outside the bucket's main group are
+    first, and with ``more_ends`` others, which help where members are near to some others only. Only members that this leaves outside the bucket's main group are
     then compared with the rest, so a large group of copies never meets itself.
     """
-    check = check or (lambda pairs: pairs)
     # Most keys occur once: count bare keys first, so that few rows move whole.
     shared = keep(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key"))
     rows = keep(possibly_in(rows, "key", shared))
@@ -34,23 +36,26 @@ def bucket_links(rows: DataFrame, bits: int, check: Callable[[DataFrame], DataFr
             F.min("node").alias("low"),
             F.max("node").alias("high"),
             F.count("*").alias("members"),
-            F.bit_xor("print").alias("changed"),  # of two members: the bits in which they differ
+            F.min("print").alias("one_print"),  # of two members: the print of either
+            F.max("print").alias("other_print"),
+            *[F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"end_{i}") for i in range(more_ends)],
         )
         .where("low <> high")
-        .where((F.col("members") > 2) | (F.bit_count("changed") <= bits))
+        .where((F.col("members") > 2) | near(F.col("one_print"), F.col("other_print")))
     )
-    crowded = buckets.where("members > 2").select("key", "low", "high", "members")
+    all_ends = ["low", "high", *[f"end_{i}" for i in range(more_ends)]]
+    crowded = buckets.where("members > 2").select("key", *all_ends, "members")
     members = keep(rows.join(crowded, "key"))
-    near = [buckets.where("members = 2").select("low", "high")]
-    for end in ("low", "high"):
+    first = buckets.where("members = 2").select("low", "high")
+    for end in all_ends:
         ends = members.where(F.col("node") == F.col(end)).select("key", F.col("print").alias("end_print"))
-        near.append(
+        first = first.unionByName(
             members.join(ends, "key")
             .where(F.col("node") != F.col(end))
-            .where(differing_bits("print", "end_print") <= bits)
+            .where(near(F.col("print"), F.col("end_print")))
             .select(F.least("node", end).alias("low"), F.greatest("node", end).alias("high"))
         )
-    groups = keep(connected_groups(check(near[0].unionByName(near[1]).unionByName(near[2]).distinct())))
+    groups = keep(connected_groups(first.distinct()))
     # Of three members, each has met both others.
     labelled = keep(
         members.where("members > 3")
@@ -74,8 +79,8 @@ def bucket_links(rows: DataFrame, bits: int, check: Callable[[DataFrame], DataFr
     late = (
         outside.join(rest, "key")
         .where("low_label <> label")
-        .where(differing_bits("low_print", "high_print") <= bits)
+        .where(near(F.col("low_print"), F.col("high_print")))
         .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
         .distinct()
     )
-    return groups.select(F.col("smallest").alias("low"), F.col("node").alias("high")).unionByName(check(late))
+    return groups.select(F.col("smallest").alias("low"), F.col("node").alias("high")).unionByName(late)

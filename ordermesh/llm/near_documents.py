@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermesh.llm.buckets import bucket_links
+from ordermesh.llm.buckets import bucket_links, within_bits
 from ordermesh.llm.golay import near_codewords
 from ordermesh.llm.groups import connected_groups
 from ordermesh.llm.shared import keep
@@ -115,7 +115,7 @@ def near_duplicates(
     )
     first = keep(printed.groupBy("print").agg(F.min("doc_id").alias("first")))
     keys = first.select("print").mapInPandas(_key_rows, "key long, node long, print long")
-    groups = connected_groups(bucket_links(keys, bits))
+    groups = connected_groups(bucket_links(keys, within_bits(bits)))
     labels = first.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("smallest", "print").alias("label")
     )

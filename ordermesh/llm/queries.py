@@ -15,6 +15,7 @@ from ordermesh.llm.near_documents import near_duplicates
 from ordermesh.llm.personal_data import personal_data
 from ordermesh.llm.quality_network import fit_quality, with_quality
 from ordermesh.llm.statistic_outliers import robust_outliers
+from ordermesh.llm.toxicity_chain import fit_toxicity, toxic_documents
 from ordermesh.llm.unigram_pieces import Pieces, read_pieces, tokenised
 from ordermesh.llm.warc_members import archived_pages
 
@@ -65,6 +66,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archived_pages(table(spark, folder, "pages"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of toxicity, and of two kinds of it, for every document, from the labels that are not held out."""
+    documents = table(spark, folder, "documents")
+    return toxic_documents(documents, fit_toxicity(documents, known_labels(spark, folder)))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = near_duplicates(table(spark, folder, "documents"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +26,44 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
 
 
+#: Lists that are told the folder of every table that ``keep`` stores.
+_listening: list[list[str]] = []
+
+
+@contextmanager
+def noted_tables(folders: list[str]) -> Iterator[None]:
+    """Add to ``folders`` those of all tables that ``keep`` stores meanwhile."""
+    _listening.append(folders)
+    try:
+        yield
+    finally:
+        _listening.pop()
+
+
+def remove_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Delete noted tables, which no pending result may need any more, and empty the list."""
+    jvm = spark.sparkContext._jvm
+    while folders:
+        path = jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def keep(frame: DataFrame) -> DataFrame:
     """Store a frame as a table that all machines see, and cut its lineage."""
     spark = frame.sparkSession
     folder = shared_folder(spark, "table")
+    for folders in _listening:
+        folders.append(folder)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def differing_bits(left, right):
-    """Number of bits in which two 64-bit integers differ."""
-    return F.bit_count(F.col(left).bitwiseXOR(F.col(right)))
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the frame has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:

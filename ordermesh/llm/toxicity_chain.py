@@ -1,5 +1,8 @@
 """Toxicity categories by a classifier chain of linear models.
 
+Labels tell only toxic texts from others. Two finer categories are learned from
+the words that toxic texts have in common; toxicity itself comes last.
+
 The categories stand in a fixed order. Each has a logistic model over the words
 of a text and over the probabilities of the categories before it. For training,
 those probabilities come from models that have not seen the document.
@@ -20,6 +23,10 @@ _PREFIX = 5
 _FOLDS = 5
 #: A word counts as a feature from so many training documents on.
 _LEAST_DOCUMENTS = 4
+#: Words that tell toxic texts best; the finer categories are made of them.
+_TELLING_WORDS = 60
+#: Share of other texts that may count as toxic, measured on texts that a model has not seen.
+_FALSE_ALARMS = 0.005
 
 
 @dataclass
@@ -31,6 +38,7 @@ class Chain:
     weights: np.ndarray
     earlier: np.ndarray
     bias: np.ndarray
+    threshold: float = 0.5
 
 
 def features(text: str | None) -> set[str]:
@@ -75,8 +83,6 @@ def train_chain(texts: list[str | None], labels: np.ndarray, categories: list[st
         target = labels[:, k].astype(float)
         weights, earlier, bias = _fit(rows, size, unseen, target)
         chain.weights[:, k], chain.earlier[:k, k], chain.bias[k] = weights, earlier, bias
-        if k + 1 == number:
-            break
         out = np.zeros(len(texts))
         for held in range(_FOLDS):
             seen = np.flatnonzero(fold != held)
@@ -85,9 +91,39 @@ def train_chain(texts: list[str | None], labels: np.ndarray, categories: list[st
                 own = weights[rows[i]].sum() / max(1, len(rows[i])) ** 0.5
                 out[i] = _sigmoid(own + unseen[i] @ earlier + bias)
         unseen = np.column_stack([unseen, out])
+    others = unseen[labels[:, -1] == 0, -1] if len(labels) else []
+    if len(others):
+        chain.threshold = max(0.5, float(np.quantile(others, 1 - _FALSE_ALARMS)))
     return chain
 
 
+def toxic_kinds(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
+    """Two finer labels for toxic texts, a column each.
+
+    The first kind gathers around the telling word that most toxic texts have,
+    the second around the one that most of the remaining texts have. Every other
+    telling word joins the kind with which it stands together more often.
+    """
+    found = [features(text) for text in texts]
+    bad = [words for words, label in zip(found, toxic) if label]
+    inside, outside = (Counter(w for words, y in zip(found, toxic) if y == label for w in words) for label in (1, 0))
+    odds = lambda w: (inside[w] + 0.5) / (len(bad) + 1) * (len(found) - len(bad) + 1) / (outside[w] + 0.5)
+    common = [w for w, n in inside.items() if n >= max(_LEAST_DOCUMENTS, len(bad) // 100) and not w.endswith("*")]
+    telling = sorted(common, key=lambda w: (-odds(w), w))[:_TELLING_WORDS]
+    kinds = np.zeros((len(texts), 2), np.int64)
+    if not telling:
+        return kinds
+    has = np.array([[w in words for w in telling] for words in bad], float)
+    first = int(has.sum(axis=0).argmax())
+    second = int(has[has[:, first] == 0].sum(axis=0).argmax())
+    together = has.T @ has[:, [first, second]] / np.maximum(1, has[:, [first, second]].sum(axis=0))
+    kind = (together[:, 1] > together[:, 0]).astype(int)
+    kind[first], kind[second] = 0, 1
+    for number in (0, 1):
+        kinds[np.flatnonzero(toxic), number] = has[:, kind == number].any(axis=1)
+    return kinds
+
+
 def chances(chain: Chain, text: str | None) -> np.ndarray:
     """Probability of each category; null counts as empty."""
     known = chain.vocabulary
@@ -99,17 +135,15 @@ def chances(chain: Chain, text: str | None) -> np.ndarray:
     return result
 
 
-def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 4000) -> Chain:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> Chain:
     """Train on labelled documents.
 
-    ``labels`` has ``doc_id`` and a 0/1 column for each category. At most
-    ``sample_rows`` labelled documents are read, half of them with the last
-    category where there are as many, chosen by a hash of their ids. Rows with
-    a null are left out.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other rows are left out. At
+    most ``sample_rows`` ids are chosen by their hash, half of them toxic where
+    there are as many, and only their texts are read.
     """
-    known = labels.select("doc_id", *categories).dropna()
-    half = sample_rows // 2
-    by_hash = lambda value: known.where(F.col(categories[-1]) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(half)
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    by_hash = lambda value: known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows // 2)
     rows = (
         documents.select("doc_id", "text")
         .join(F.broadcast(by_hash(0).unionByName(by_hash(1))), "doc_id")
@@ -117,7 +151,8 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str], sa
         .limit(sample_rows)
         .toPandas()
     )
-    return train_chain(rows["text"].tolist(), rows[categories].to_numpy(), categories)
+    texts, toxic = rows["text"].tolist(), rows["toxic"].to_numpy()
+    return train_chain(texts, np.column_stack([toxic_kinds(texts, toxic), toxic]), ["kind_a", "kind_b", "toxic"])
 
 
 def toxicity(text: Column, chain: Chain) -> Column:
@@ -130,7 +165,10 @@ def toxicity(text: Column, chain: Chain) -> Column:
     return of_texts(text)
 
 
-def toxic_documents(documents: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
-    """``doc_id``, the probability of each category, and ``is_toxic`` by the last one."""
+def toxic_documents(documents: DataFrame, chain: Chain) -> DataFrame:
+    """``doc_id``, the probability of each category, and ``is_toxic`` by the last one and the chain's threshold.
+
+    Every row comes back, repeated ones as often; null and empty texts are judged alike.
+    """
     found = documents.select("doc_id", toxicity(F.col("text"), chain).alias("found"))
-    return found.select("doc_id", "found.*", (F.col("found")[chain.categories[-1]] >= threshold).alias("is_toxic"))
+    return found.select("doc_id", "found.*", (F.col("found")[chain.categories[-1]] >= chain.threshold).alias("is_toxic"))
