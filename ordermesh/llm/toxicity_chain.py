@@ -23,10 +23,10 @@ _PREFIX = 5
 _FOLDS = 5
 #: A word counts as a feature from so many training documents on.
 _LEAST_DOCUMENTS = 4
+#: Features that the models use: those that part toxic texts from others best.
+_FEATURES = 100
 #: Words that tell toxic texts best; the finer categories are made of them.
 _TELLING_WORDS = 60
-#: Share of other texts that may count as toxic, measured on texts that a model has not seen.
-_FALSE_ALARMS = 0.005
 
 
 @dataclass
@@ -73,7 +73,11 @@ def train_chain(texts: list[str | None], labels: np.ndarray, categories: list[st
     """Fit the models in the order of ``categories``, the columns of ``labels``."""
     found = [features(text) for text in texts]
     counts = Counter(word for words in found for word in words)
-    vocabulary = {word: i for i, word in enumerate(sorted(w for w, n in counts.items() if n >= _LEAST_DOCUMENTS))}
+    toxic = Counter(word for words, label in zip(found, labels[:, -1] if len(labels) else []) if label for word in words)
+    share = labels[:, -1].mean() if len(labels) else 0.0
+    # How far a word's toxic documents are from what chance gives; common words without a meaning here stay out.
+    strength = {w: abs(toxic[w] - n * share) / n**0.5 for w, n in counts.items() if n >= _LEAST_DOCUMENTS}
+    vocabulary = {word: i for i, word in enumerate(sorted(sorted(strength, key=lambda w: (-strength[w], w))[:_FEATURES]))}
     rows = [np.array(sorted(vocabulary[w] for w in words if w in vocabulary), np.int64) for words in found]
     size, number = len(vocabulary), len(categories)
     chain = Chain(categories, vocabulary, np.zeros((size, number)), np.zeros((number, number)), np.zeros(number))
@@ -91,9 +95,13 @@ def train_chain(texts: list[str | None], labels: np.ndarray, categories: list[st
                 own = weights[rows[i]].sum() / max(1, len(rows[i])) ** 0.5
                 out[i] = _sigmoid(own + unseen[i] @ earlier + bias)
         unseen = np.column_stack([unseen, out])
-    others = unseen[labels[:, -1] == 0, -1] if len(labels) else []
-    if len(others):
-        chain.threshold = max(0.5, float(np.quantile(others, 1 - _FALSE_ALARMS)))
+    # Of all thresholds, take the one that best parts texts that a model has not seen.
+    known, score = labels[:, -1] == 1, unseen[:, -1]
+    if known.any() and not known.all():
+        tried = np.unique(score)
+        rates = [np.searchsorted(np.sort(score[side]), tried) / side.sum() for side in (known, ~known)]
+        best = int(np.argmax(rates[1] - rates[0]))
+        chain.threshold = float(tried[max(0, best - 1)] + tried[best]) / 2
     return chain
 
 
