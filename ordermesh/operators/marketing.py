@@ -242,12 +242,24 @@ def campaign_lifetime_approx(
 
 
 def campaign_daily_reach_approx(interactions_df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Impressions (exact) and sketched distinct customers per campaign and day."""
+    """Impressions (exact) and sketched distinct customers per campaign and day.
+
+    The two counts are aggregated apart: in one aggregation, the exact count
+    would send a sketch along with every interaction. Their small results meet
+    in a union, which also keeps days and campaigns that are NULL.
+    """
+    grain = ["campaign_id", "interaction_date"]
     impressions = interactions_df.filter(F.col("event_type") == "impression")
-    return impressions.groupBy("campaign_id", "interaction_date").agg(
-        F.count_distinct("interaction_id").alias("cnt_impression"),
+    counted = impressions.select(*grain, "interaction_id").distinct().groupBy(*grain).agg(
+        F.count("interaction_id").alias("cnt_impression"), F.lit(0).cast("long").alias("approx_reach")
+    )
+    reached = impressions.groupBy(*grain).agg(
+        F.lit(0).cast("long").alias("cnt_impression"),
         F.approx_count_distinct("customer_id", rsd).alias("approx_reach"),
     )
+    return counted.unionByName(reached).groupBy(*grain).agg(
+        F.max("cnt_impression").alias("cnt_impression"), F.max("approx_reach").alias("approx_reach")
+    )
 
 
 def campaign_budget_utilization(campaign_master: DataFrame, interactions_df: DataFrame) -> DataFrame:
@@ -338,8 +350,13 @@ def customer_profile(
         F.sum("cost").alias("cost"),
         F.sum("revenue").alias("revenue"),
     )
-    first_touch = customer_touches.groupBy("customer_id").agg(
-        _earliest(F.col("interaction_datetime"), F.col("campaign_id")).alias("first_touch")
+    # The earliest time per campaign is hash-aggregated, so that only one row
+    # per customer and campaign is left to be sorted.
+    first_per_campaign = customer_touches.groupBy("customer_id", "campaign_id").agg(
+        F.min("interaction_datetime").alias("first_time")
+    )
+    first_touch = first_per_campaign.groupBy("customer_id").agg(
+        _earliest(F.col("first_time"), F.col("campaign_id")).alias("first_touch")
     )
 
     out = (

@@ -188,9 +188,11 @@ def _rule_names(tables: Mapping[str, DataFrame], names: list[str]) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "rule string")
 
 
-def _counts_per_rule(tables: Mapping[str, DataFrame], names: list[str], found: DataFrame) -> DataFrame:
-    """``found`` has one row per violation and a ``rule`` column; count per rule, 0 if none."""
-    per_rule = found.groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
+def _counts_per_rule(
+    tables: Mapping[str, DataFrame], names: list[str], found: DataFrame, violations: Column | None = None
+) -> DataFrame:
+    """Violations per rule, 0 if none; each row of ``found`` stands for ``violations`` of its ``rule``, or for one."""
+    per_rule = found.groupBy("rule").agg(F.sum(F.lit(1) if violations is None else violations).alias("n"))
     counted = _rule_names(tables, names).join(per_rule, "rule", "left").select(
         "rule", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("violations")
     )
@@ -230,15 +232,17 @@ def relationship_violation_counts(tables: Mapping[str, DataFrame], rules=RELATIO
     """Child rows with a dangling non-NULL key, per rule (repeats counted).
 
     Child keys and parent keys of every rule are tagged with the rule and
-    compared in one anti-join on (rule, key).
+    compared in one anti-join on (rule, key). Child rows are counted per key
+    before the join, so a key that many rows share enters it once.
     """
     names = [relationship_rule_name(*r) for r in rules]
     children = _union([_tagged(tables[child], n, col) for (child, col, _, _), n in zip(rules, names)])
+    keys = children.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("child_rows"))
     parents = _union([
         _tagged(tables[parent], n, pcol) for (_, _, parent, pcol), n in zip(rules, names)
     ]).distinct()
-    dangling = children.join(parents, ["rule", "value"], "left_anti")
-    return _counts_per_rule(tables, names, dangling)
+    dangling = keys.join(parents, ["rule", "value"], "left_anti")
+    return _counts_per_rule(tables, names, dangling, F.col("child_rows"))
 
 
 def range_and_expression_violation_counts(

@@ -424,9 +424,9 @@ def order_milestones_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream the status log into per-order milestones; return the current table."""
     folder = _stream_folder(spark, location, "order_milestones")
     streaming.order_milestones_stream(
-        spark, stream_source_path(location, "order_status_logs"), f"{folder}/updates", f"{folder}/_checkpoint"
+        spark, stream_source_path(location, "order_status_logs"), f"{folder}/runs", f"{folder}/_progress"
     )
-    return streaming.current_order_milestones(spark, f"{folder}/updates")
+    return streaming.current_order_milestones(spark, f"{folder}/runs")
 
 
 def complaints_daily_stream(spark: SparkSession, location: str) -> DataFrame:

@@ -4,8 +4,8 @@ A :class:`TableStore` keeps each built table as Parquet under one root folder.
 Every write makes a new build in a folder of its own, and readers get the newest
 complete one. A table that was read before a rebuild therefore stays readable,
 several jobs can write one table at once, and a write that breaks off changes
-nothing. Old builds stay until someone removes them. On a cluster the root must
-be a shared folder (HDFS, object store); :func:`default_store` places it under
+nothing. A store never removes what another run wrote; it lists the builds that can
+go (:meth:`TableStore.superseded_builds`). On a cluster the root must be a shared folder (HDFS, object store); :func:`default_store` places it under
 the session's ``spark.sql.warehouse.dir``.
 """
 
@@ -17,7 +17,8 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def _folder_name(path: str) -> str:
@@ -64,6 +65,24 @@ class TableStore:
             return False
         return True
 
+    def superseded_builds(self, min_age_seconds: int = 7 * 24 * 3600) -> DataFrame:
+        """Builds that a newer one has replaced for at least this long: table, build, folder.
+
+        No new reader gets them, and readers that began before the replacement
+        have had ``min_age_seconds`` to finish, so their folders can be removed.
+        The newest build of a table is never listed. Without stored tables the
+        call fails as :meth:`read` does.
+        """
+        builds = self.spark.read.schema("build string").parquet(f"{self.root}/*/builds/*").select(
+            F.regexp_extract("_metadata.file_path", "([^/]+)/builds/[^/]+/[^/]+$", 1).alias("table"), "build"
+        )
+        next_build = F.lead("build").over(Window.partitionBy("table").orderBy("build"))
+        latest = f"{time.time_ns() - min_age_seconds * 10**9:020d}"
+        # Names begin with the time of the build, so they compare like times.
+        return builds.withColumn("next_build", next_build).filter(F.col("next_build") <= latest).select(
+            "table", "build", F.concat_ws("/", F.lit(self.root), "table", F.lit("data"), "build").alias("folder")
+        )
+
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish ``df`` under ``name`` for SQL; the view is evaluated on read."""
         df.createOrReplaceTempView(name)

@@ -1,12 +1,13 @@
 """Incremental versions of three models, fed by Structured Streaming.
 
-* :mod:`.milestones` -- per-order stage times, a stateful streaming aggregation
+* :mod:`.milestones` -- per-order stage times, kept as runs that are merged as they grow in number
 * :mod:`.complaints` -- the daily complaint summary, recomputed per touched day
 * :mod:`.campaign_monthly` -- the monthly campaign funnel, recomputed per touched month
+  and where orders have changed
 
 Every stream keeps its progress in a checkpoint folder and writes each
-micro-batch under its batch id, so a restart replays an unfinished batch into
-the same place: nothing is lost and nothing is counted twice. No row is ever
+micro-batch to a place that its batch id gives, so a restart replays an unfinished
+batch into the same place: nothing is lost and nothing is counted twice. No row is ever
 dropped for arriving late.
 """
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from ..operators.facts import tickets
 from ..operators.support import complaints_daily
 from ..sources.schemas import SOURCE_SCHEMAS
+from .batches import BYTES_PER_BATCH
 
 DAY = "ticket_open_date"
 OUTPUT_COLUMNS = [
@@ -28,14 +29,17 @@ OUTPUT_COLUMNS = [
 
 
 def complaints_daily_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> None:
-    """Process every ticket file under ``source`` not yet seen, then stop."""
+    """Process every ticket file under ``source`` not yet seen, then stop.
+
+    A batch takes files up to ``bytes_per_batch``, at least one.
+    """
     arrived_root = f"{sink}/arrived"
     result_root = f"{sink}/result"
     stream = (
         spark.readStream.schema(SOURCE_SCHEMAS["support_tickets"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source)
     )
 
@@ -46,7 +50,8 @@ def complaints_daily_stream(
         if batch.isEmpty():
             return
         dated = batch.withColumn(DAY, F.to_date("opened_datetime"))
-        dated.write.mode("overwrite").partitionBy(DAY).parquet(f"{arrived_root}/batch_id={batch_id}")
+        # A day's tickets meet in few files, unless they are many.
+        dated.hint("rebalance", F.col(DAY)).write.mode("overwrite").partitionBy(DAY).parquet(f"{arrived_root}/batch_id={batch_id}")
         # The distinct open days of one micro-batch: a handful of dates.
         days = [r[0] for r in dated.select(DAY).distinct().collect()]
         if not days:
@@ -57,7 +62,7 @@ def complaints_daily_stream(
         )
         summary = complaints_daily(tickets(touched.drop(DAY, "batch_id")))
         (
-            summary.write.mode("overwrite")
+            summary.hint("rebalance", F.col(DAY)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
             .parquet(result_root)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from ordermesh.operators import fleet, marketing, support
+from ordermesh.operators import fleet, marketing, quality, support
 from ordermesh.operators.dimensions import dim_date
 from ordermesh.plans import jobs
 
@@ -46,6 +47,41 @@ def test_no_python_or_nested_loop_operators(spark, ctx):
             assert op not in plan, f"{name} plans {op}"
 
 
+def _before_exchange(plan, what):
+    """Aggregations named ``what`` of a plan, as (grouping keys, functions)."""
+    return re.findall(rf"{what}\(keys=\[([^\]]*)\], functions=\[([^\n]*)\]\)", plan)
+
+
+def test_reach_sends_no_sketch_per_interaction(spark, ctx):
+    aggregates = _before_exchange(_plan(marketing.campaign_daily_reach_approx(ctx.interactions)), "Aggregate")
+    assert any("approx_count_distinct" in functions for _, functions in aggregates)
+    assert not [keys for keys, functions in aggregates if "approx_count_distinct" in functions and "interaction_id" in keys]
+
+
+def test_child_keys_are_counted_before_they_are_looked_up(spark, ctx):
+    tables = {name: getattr(ctx, name) for name in ("interactions", "dim_campaign")}
+    rules = [("interactions", "campaign_id", "dim_campaign", "campaign_id")]
+    # With few parents the join is a broadcast, which needs no shuffle and comes first.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(quality.relationship_violation_counts(tables, rules))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    child_side = plan[plan.index("LeftAnti"):]
+    assert child_side.index("functions=[partial_count(1)]") < child_side.index("FileScan")
+
+
+def test_first_touch_sorts_no_single_interaction(spark, ctx):
+    profile = marketing.customer_profile(ctx.dim_customer, ctx.sources.app_sessions, ctx.attributed_orders, ctx.interactions)
+    for keys, functions in _before_exchange(_plan(profile), "HashAggregate"):
+        if "min(interaction_datetime" in functions:
+            assert "campaign_id" in keys
+            break
+    else:
+        raise AssertionError("the earliest time per campaign is not hash-aggregated")
+
+
 def test_windows_are_partitioned(spark, ctx):
     plan = _plan(marketing.customer_retargeting(ctx.attributed_orders, ctx.dim_campaign))
     for line in plan.splitlines():

@@ -56,3 +56,13 @@ def test_reports_and_rules_read_the_stored_summary(spark, data_root, tmp_path):
     assert jobs.report_driver_performance(spark, location).where("driver_id = ''").count() == 1
     rules = jobs.run_quality_suite(spark, location).where("rule LIKE '%driver_profile%driver_id%' AND kind LIKE '%null%'")
     assert [row.violations for row in rules.collect()] == [1]
+
+
+def test_only_builds_replaced_long_ago_can_go(spark, store):
+    first = store.write(spark.range(3), "numbers")
+    store.write(spark.range(4), "numbers")
+    store.write(spark.range(9), "letters")
+    assert store.superseded_builds().count() == 0
+    gone = store.superseded_builds(min_age_seconds=0).collect()
+    assert [row.table for row in gone] == ["numbers"]
+    assert first.inputFiles()[0].startswith("file://" + gone[0].folder + "/")
