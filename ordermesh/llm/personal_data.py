@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -105,20 +106,36 @@ def _accounts(text: str) -> Iterator[tuple[int, int]]:
             place = start + 4
 
 
+def _covered(spans: list[tuple[str, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans cover, in order and without overlap."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def _added_spans(text: str, taken: list[tuple[str, int, int]], least_score: float) -> Iterator[tuple[str, int, int]]:
     """Spans of further kinds that no other span overlaps."""
-    held = [(a, b) for _, a, b in taken]
+    found = list(taken)
     proposed = {
         "iban": _accounts(text),
         "local_phone": (match.span() for match in _LOCAL_PHONE.finditer(text)),
         "social_security": (match.span() for match in _SOCIAL_SECURITY.finditer(text)),
     }
     for kind, spans in proposed.items():
+        # Spans of one kind do not overlap each other.
+        starts, ends = _covered(found)
         for start, end in spans:
             before = text[max(0, start - _CONTEXT_CHARS) : start]
             score = BASE_SCORE[kind] + CONTEXT_SCORE * bool(CONTEXT[kind].search(before))
-            if score >= least_score and not any(a < end and start < b for a, b in held):
-                held.append((start, end))
+            place = bisect_right(ends, start)
+            if score >= least_score and (place == len(starts) or starts[place] >= end):
+                found.append((kind, start, end))
                 yield kind, start, end
 
 

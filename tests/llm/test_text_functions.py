@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import xxhash
@@ -114,3 +115,21 @@ def test_records_are_split_at_any_boundary():
     stream = b"".join(whole)
     for size in (1, 7, 1000):
         assert list(split_records(stream[i : i + size] for i in range(0, len(stream), size))) == whole
+
+
+def test_added_spans_keep_clear_of_all_others():
+    chosen = random.Random(3)
+    parts = ["call 555-123-4567", "+1 555 123 4567", "ssn 123-45-6789", "4111 1111 1111 1111", "BE68 5390 0754 7034", "-", " ", "1.2.3.4"]
+    for _ in range(500):
+        base, spans = find_spans("".join(chosen.choice(parts) + chosen.choice(["", " ", ", "]) for _ in range(12)))
+        assert spans[: len(base)] == base
+        for place in range(len(base), len(spans)):
+            _, start, end = spans[place]
+            assert all(b <= start or end <= a for _, a, b in spans[:place])
+
+
+def test_many_numbers_in_one_text_take_seconds():
+    began = time.monotonic()
+    base, spans = find_spans("call 555-123-4567 or +12125550199; " * 50_000)
+    assert (len(base), len(spans)) == (50_000, 100_000)
+    assert time.monotonic() - began < 30
