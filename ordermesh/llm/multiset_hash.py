@@ -4,20 +4,22 @@ Each paragraph is hashed to a wide vector; a text's fingerprint is the sum of
 its vectors modulo 2^32, with the number of paragraphs. The order of paragraphs
 does not matter, and adding or taking away one needs only its own vector.
 
-Lanes differ in how many paragraphs touch them: every paragraph touches the
-first five, half of them the next five, and so on. Two fingerprints therefore
-also tell about how many paragraphs their texts do not share.
+The first lanes add up large numbers and tell different texts apart. The other
+lanes count the paragraphs that have a certain bit set in their hash. Each
+paragraph moves such a lane up or down by chance, so the squared difference of
+two fingerprints there is about the number of paragraphs that their texts do not
+share.
 """
 
 from __future__ import annotations
 
-import bisect
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 64
-LANES_PER_LEVEL = 5
+#: Lanes that add up 32 bits of each paragraph's hash.
+SUMS = 8
+#: Lanes that count one bit each. The estimated number of unshared paragraphs is off by about 12 %.
+COUNTS = 128
 MODULUS = 2**32
 
 
@@ -30,17 +32,24 @@ def paragraph_hashes(text: Column) -> Column:
 def vector(hashes: Column) -> Column:
     """Fingerprint of paragraph hashes: their number, then the sum in each lane."""
 
-    def lane(number: Column) -> Column:
-        level_mask = F.element_at(F.lit([2 ** (i // LANES_PER_LEVEL) - 1 for i in range(LANES)]), number + 1)
+    def added(part) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, value: total + part(value))
 
-        def add(total: Column, value: Column) -> Column:
-            mixed = F.xxhash64(value, number)
-            touched = mixed.bitwiseAND(level_mask.cast("long")) == 0
-            return total + F.when(touched, F.shiftrightunsigned(mixed, 32)).otherwise(F.lit(0))
+    def sum_lane(lane: Column) -> Column:
+        return added(lambda value: F.shiftrightunsigned(F.xxhash64(value, lane), 32)) % MODULUS
 
-        return F.aggregate(hashes, F.lit(0).cast("long"), add) % MODULUS
+    # One addition serves two counts: a bit of the lower and a bit of the upper half of a hash.
+    def two_counts(lane: Column) -> Column:
+        bits = added(lambda value: F.call_function(
+            "shiftrightunsigned", F.xxhash64(value, -1 - lane.bitwiseAND(1)), F.shiftright(lane, 1)
+        ).bitwiseAND(F.lit(MODULUS + 1)))
+        return F.array(bits % MODULUS, F.shiftrightunsigned(bits, 32))
 
-    return F.concat(F.array(F.size(hashes).cast("long")), F.transform(F.lit(list(range(LANES))), lane))
+    return F.concat(
+        F.array(F.size(hashes).cast("long")),
+        F.transform(F.lit(list(range(SUMS))), sum_lane),
+        F.flatten(F.transform(F.lit(list(range(COUNTS // 2))), two_counts)),
+    )
 
 
 def combine(left: Column, right: Column, sign: int = 1) -> Column:
@@ -53,21 +62,23 @@ def as_text(fingerprint: Column) -> Column:
     return F.lower(F.concat_ws("", F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 8, "0"))))
 
 
-def _unshared_by_changed_lanes() -> list[float]:
-    """Likely number of unshared paragraphs by the number of lanes that differ."""
-    sizes = [1.15**i for i in range(90)]
-    changed = [
-        sum(1 - (1 - 2.0 ** -(lane // LANES_PER_LEVEL)) ** size for lane in range(LANES)) for size in sizes
-    ]
-    return [0.0] + [sizes[min(bisect.bisect_left(changed, lanes), len(sizes) - 1)] for lanes in range(1, LANES + 1)]
-
-
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of paragraphs that two fingerprints have in common, 0 to 1."""
-    pairs = F.slice(F.zip_with(left, right, lambda a, b: (a != b).cast("int")), 2, LANES)
-    changed = F.aggregate(pairs, F.lit(0), lambda total, x: total + x)
-    unshared = F.element_at(F.lit(_unshared_by_changed_lanes()), changed + 1)
-    return F.when(changed == 0, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), 1 - unshared / (left[0] + right[0])))
+    """Estimated share of paragraphs that two fingerprints have in common, 0 to 1.
+
+    That is one minus the paragraphs of either text that the other lacks, by all
+    paragraphs of both. Equal fingerprints give 1. A paragraph that one text has
+    several times more than the other counts more than it should.
+    """
+    longer_by, together = left[0] - right[0], left[0] + right[0]
+    changes = F.zip_with(F.slice(left, SUMS + 2, COUNTS), F.slice(right, SUMS + 2, COUNTS), lambda a, b: a - b)
+    squares = F.aggregate(
+        changes, F.lit(0.0), lambda total, change: total + F.pow((2 * change - longer_by).cast("double"), F.lit(2.0))
+    )
+    # The number of unshared paragraphs is odd or even like the number of all.
+    odd = together % 2
+    unshared = odd + 2 * F.round((squares / COUNTS - odd) / 2)
+    unshared = F.least(F.greatest(unshared, F.abs(longer_by), F.lit(1)), together)
+    return F.when(left == right, F.lit(1.0)).otherwise(1 - unshared / together)
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
@@ -112,6 +123,8 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
 
     The edited text replaces the last half of the code points by the first as
     many of the next document (by descending id, the first after the last).
+    Its fingerprint is made from that of the text, by taking away the paragraphs
+    behind the last line break of the first half and adding the new ones.
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints as
     text, and their likeness to the edited and to the next text. A null text
     counts as empty; empty texts are alike.
@@ -122,10 +135,17 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
+    first_half = F.substring("text", F.lit(1), length - half)
+    # Where the line begins that the edit cuts.
+    cut = length - half - F.length(F.substring_index(first_half, "\n", -1)) + 1
     pairs = with_next_text(prepared).select(
-        "doc_id", length.cast("long").alias("n_chars"), "print", "next_print", edited.alias("edited")
+        "doc_id", length.cast("long").alias("n_chars"), "print", "next_print", edited.alias("edited"),
+        paragraph_hashes(F.substring("text", cut, length)).alias("removed"), cut.alias("cut"),
+    )
+    added = paragraph_hashes(F.substring("edited", F.col("cut"), F.length("edited")))
+    pairs = pairs.withColumn("added", added).withColumn(
+        "edited_print", combine(combine(F.col("print"), vector(F.col("removed")), -1), vector(F.col("added")))
     )
-    pairs = pairs.withColumn("hashes", paragraph_hashes(F.col("edited"))).withColumn("edited_print", vector(F.col("hashes")))
     return pairs.select(
         "doc_id",
         "n_chars",
