@@ -199,13 +199,22 @@ def _counts_per_rule(
     return _with_passed(counted)
 
 
-def _tagged(df: DataFrame, rule: str, column: str) -> DataFrame:
-    """Non-NULL values of ``column`` as text, tagged with their rule."""
-    return df.select(F.lit(rule).alias("rule"), F.col(column).cast("string").alias("value")).filter(
+def _tagged(df: DataFrame, number: int, column: str) -> DataFrame:
+    """Non-NULL values of ``column`` as text, tagged with the number of their rule.
+
+    Numbers take a fraction of the memory of rule names, which every value would carry.
+    """
+    return df.select(F.lit(number).alias("number"), F.col(column).cast("string").alias("value")).filter(
         F.col("value").isNotNull()
     )
 
 
+def _named(found: DataFrame, names: list[str]) -> DataFrame:
+    """Give each row of ``found`` the name of its rule instead of the number."""
+    rule = F.get(F.array(*[F.lit(name) for name in names]), F.col("number"))
+    return found.groupBy("number").agg(F.sum("violations").alias("violations")).select(rule.alias("rule"), "violations")
+
+
 def unique_violation_counts(tables: Mapping[str, DataFrame], rules=UNIQUE_RULES) -> DataFrame:
     """Distinct non-NULL values carried by two or more rows, per rule.
 
@@ -213,9 +222,10 @@ def unique_violation_counts(tables: Mapping[str, DataFrame], rules=UNIQUE_RULES)
     shuffles each checked column once in a single stage.
     """
     names = [f"{t}.{c}" for t, c in rules]
-    values = _union([_tagged(tables[t], n, c) for (t, c), n in zip(rules, names)])
-    repeated = values.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    return _counts_per_rule(tables, names, repeated)
+    values = _union([_tagged(tables[t], i, c) for i, (t, c) in enumerate(rules)])
+    repeated = values.groupBy("number", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    found = _named(repeated.select("number", F.lit(1).alias("violations")), names)
+    return _counts_per_rule(tables, names, found, F.col("violations"))
 
 
 def accepted_values_violations(tables: Mapping[str, DataFrame], rules=ACCEPTED_VALUES_RULES) -> DataFrame:
@@ -228,21 +238,31 @@ def accepted_values_violations(tables: Mapping[str, DataFrame], rules=ACCEPTED_V
     return offending.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def _spread(values: DataFrame) -> DataFrame:
+    """Deal tagged values to as many tasks as the session has shuffle partitions.
+
+    Tagged ids compress so well that adaptive execution, which merges
+    partitions by their compressed size, would give a task gigabytes of them.
+    It leaves a fixed number of partitions alone.
+    """
+    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return values.repartition(partitions, "number", "value")
+
+
 def relationship_violation_counts(tables: Mapping[str, DataFrame], rules=RELATIONSHIP_RULES) -> DataFrame:
     """Child rows with a dangling non-NULL key, per rule (repeats counted).
 
     Child keys and parent keys of every rule are tagged with the rule and
     compared in one anti-join on (rule, key). Child rows are counted per key
-    before the join, so a key that many rows share enters it once.
+    before the join, so a key that many rows share enters it once. Parent keys
+    may repeat in an anti-join.
     """
     names = [relationship_rule_name(*r) for r in rules]
-    children = _union([_tagged(tables[child], n, col) for (child, col, _, _), n in zip(rules, names)])
-    keys = children.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("child_rows"))
-    parents = _union([
-        _tagged(tables[parent], n, pcol) for (_, _, parent, pcol), n in zip(rules, names)
-    ]).distinct()
-    dangling = keys.join(parents, ["rule", "value"], "left_anti")
-    return _counts_per_rule(tables, names, dangling, F.col("child_rows"))
+    children = _union([_tagged(tables[child], i, col) for i, (child, col, _, _) in enumerate(rules)])
+    keys = children.groupBy("number", "value").agg(F.count(F.lit(1)).alias("violations"))
+    parents = _union([_tagged(tables[parent], i, pcol) for i, (_, _, parent, pcol) in enumerate(rules)])
+    dangling = _named(keys.join(_spread(parents), ["number", "value"], "left_anti"), names)
+    return _counts_per_rule(tables, names, dangling, F.col("violations"))
 
 
 def range_and_expression_violation_counts(

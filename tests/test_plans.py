@@ -72,6 +72,19 @@ def test_child_keys_are_counted_before_they_are_looked_up(spark, ctx):
     assert child_side.index("functions=[partial_count(1)]") < child_side.index("FileScan")
 
 
+def test_looked_up_keys_stay_spread_over_all_partitions(spark):
+    # Made-up ids: most have a parent, one parent is listed twice, one child row has no id.
+    tables = {
+        "children": spark.range(1000).selectExpr("nullif(id, 7) AS id").union(spark.range(995, 1000)),
+        "parents": spark.range(990).union(spark.range(1)),
+    }
+    found = quality.relationship_violation_counts(tables, [("children", "id", "parents", "id")])
+    assert [(row.violations, row.passed) for row in found.collect()] == [(15, False)]
+    # Adaptive execution merges other partitions by their compressed size.
+    lookup = _plan(found)
+    assert "REPARTITION_BY_NUM" in lookup[lookup.index("LeftAnti"):]
+
+
 def test_first_touch_sorts_no_single_interaction(spark, ctx):
     profile = marketing.customer_profile(ctx.dim_customer, ctx.sources.app_sessions, ctx.attributed_orders, ctx.interactions)
     for keys, functions in _before_exchange(_plan(profile), "HashAggregate"):
