@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermesh.llm.buckets import bucket_links
@@ -68,7 +68,9 @@ def _longest_words(line: Column) -> Column:
 
 def _different_lines(rows: DataFrame) -> DataFrame:
     """Each different line: its longest ``words``, its ``print``, and where it stands ``first``."""
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "place")
+    # Where documents share an id, the one that is read first comes first.
+    turn = F.monotonically_increasing_id().alias("turn")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", turn, "row", "place")
     found = _lines(rows).select("line", _longest_words(F.col("plain")).alias("words"), order.alias("first"))
     bits = F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, int(word & 63)))")
     return (
@@ -145,10 +147,12 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Dat
     then the smallest place, stays; null ids come last. Every row is a document
     of its own, whether its id is null, repeated or unique; of equal rows any one
     counts as the first. Blank lines stay. Null texts stay null, empty ones empty.
+    The documents are read several times and not copied; store them before if they are costly to compute.
     """
     number = unused_name(documents, "row")
-    # A stored copy gives every row a number that stays the same whenever it is read.
-    numbered = keep(documents.withColumn(number, F.monotonically_increasing_id()))
+    # Rows with the same id and text share a number; they are told apart only where texts are put together again.
+    identity = F.xxhash64("doc_id", F.isnull("doc_id"), "text")
+    numbered = documents.withColumn(number, identity)
     rows = numbered.select(F.col(number).alias("row"), "doc_id", "text")
     lines = keep(_different_lines(rows))
     groups = connected_groups(bucket_links(_with_texts(_keyed(lines), rows), _alike(similarity), MORE_ENDS))
@@ -163,16 +167,25 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Dat
     written = F.size(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""))
     # Only documents that lose a line move with their texts.
     losers = keep(
-        rows.where("text is not null").select("row", written.alias("written")).join(kept, "row", "left")
-        .where("written > coalesce(size(places), 0)")
-        .select("row", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
+        rows.where("text is not null").select("row", written.alias("written"))
+        .groupBy("row").agg(F.max("written").alias("written"), F.count("*").alias("equal"))
+        .join(kept, "row", "left")
+        .where("written > coalesce(size(places), 0) or (equal > 1 and written > 0)")
+        .select("row", "equal", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
     )
     others = F.struct(*[name for name in documents.columns if name != "text"]).alias("others")
     possible = marked(numbered.select(F.col(number).alias("row"), "text", others), "row", losers.select("row"))
     columns = [F.col(name) if name == "text" else F.col("others")[name].alias(name) for name in documents.columns]
-    shortened = (
-        possible.where("_possible")
-        .join(losers, "row", "left")
-        .withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(_only_places(F.col("text"), F.col("places"))))
+    moved = possible.where("_possible")
+    single = moved.join(losers, "row", "left").where("coalesce(equal, 1) = 1").select("text", "others", "places")
+    # Of equal rows, one keeps the lines.
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    equal = (
+        moved.join(losers.where("equal > 1"), "row")
+        .withColumn("copy", copy)
+        .select("text", "others", F.when(F.col("copy") == 1, F.col("places")).otherwise(F.array().cast("array<int>")).alias("places"))
+    )
+    shortened = single.unionByName(equal).withColumn(
+        "text", F.when(F.col("places").isNull(), F.col("text")).otherwise(_only_places(F.col("text"), F.col("places")))
     )
     return possible.where("not _possible").select(*columns).unionByName(shortened.select(*columns))

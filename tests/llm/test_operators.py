@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import string
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from ordermesh.llm.groups import connected_groups
 from ordermesh.llm.multiset_hash import combine, edited_fingerprints, likeness, paragraph_hashes, vector
 from ordermesh.llm.near_documents import near_duplicates, simhash
 from ordermesh.llm.personal_data import personal_data
+from ordermesh.llm.shared import noted_tables
 from ordermesh.llm.statistic_outliers import robust_outliers
 from ordermesh.llm.warc_members import archived_pages
 
@@ -137,6 +140,17 @@ def test_every_row_is_a_document_of_its_own(spark):
     assert texts == sorted([(5, "a\nb"), (6, "c"), (7, "d\n"), (8, None), (9, "x y"), (9, ""), (0, "")], key=repr)
 
 
+def test_line_removal_stores_no_copy_of_the_texts(spark):
+    # Made-up texts that do not compress.
+    choose = random.Random(7)
+    rows = [(i, "".join(choose.choices(string.ascii_letters + string.digits, k=50_000))) for i in range(40)]
+    folders = []
+    with noted_tables(folders):
+        assert without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 40
+    stored = sum(file.stat().st_size for folder in folders for file in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert folders and 0 < stored < 500_000
+
+
 def test_near_lines_without_spaces_go(spark):
     # Made-up lines in a script that does not separate words; the second has one other character.
     line = "".join(chr(0x0E01 + i * 7 % 40) for i in range(60))
