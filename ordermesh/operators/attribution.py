@@ -11,16 +11,16 @@ from ..functions import month_start
 def _completed_orders(orders: DataFrame) -> DataFrame:
     """One row per completed order with a customer: of differing rows the latest, then the dearest, then by customer."""
     rows = orders.filter((F.col("order_status") == "completed") & F.col("customer_id").isNotNull())
+    # Spark keeps the first row per order of each task before the shuffle, so repeated rows don't travel.
+    first = Window.partitionBy("order_id").orderBy(F.col("order_datetime").desc(), F.col("total_amount").desc(), "customer_id")
     return (
-        rows.groupBy("order_id", "order_datetime", "total_amount")
-        .agg(F.min("customer_id").alias("customer_id"))
-        .groupBy("order_id")
-        .agg(F.max(F.struct("order_datetime", "total_amount", "customer_id")).alias("o"))
-        .select("order_id", "o.*")
+        rows.select("order_id", "order_datetime", "total_amount", "customer_id", F.row_number().over(first).alias("place"))
+        .filter(F.col("place") == 1)
+        .drop("place")
     )
 
 
-def _with_next_order(touches: DataFrame, moments: DataFrame) -> DataFrame:
+def _with_next_order(touches: DataFrame, orders: DataFrame) -> DataFrame:
     """Touches that an order of the same customer follows, with the time of the next one as ``order_datetime``.
 
     Touches and orders form one timeline per customer and day, read backwards.
@@ -28,11 +28,12 @@ def _with_next_order(touches: DataFrame, moments: DataFrame) -> DataFrame:
     customer's next day with one. So a busy customer is spread over days, and no
     touch meets an order that is not its own.
     """
-    timeline = touches.select(
+    # Touches without a customer or a time belong to no order.
+    timeline = touches.filter(F.col("customer_id").isNotNull() & F.col("interaction_datetime").isNotNull()).select(
         "customer_id", F.col("interaction_datetime").alias("at"), F.lit(None).cast("timestamp_ntz").alias("order_at"),
         "campaign_id", "interaction_id",
     ).unionByName(
-        moments.select("customer_id", F.col("order_datetime").alias("at"), F.col("order_datetime").alias("order_at")),
+        orders.select("customer_id", F.col("order_datetime").alias("at"), F.col("order_datetime").alias("order_at")),
         allowMissingColumns=True,
     ).withColumn("day", F.to_date("at"))
     # An order counts for touches at the same instant, so it comes first when reading backwards.
@@ -45,9 +46,10 @@ def _with_next_order(touches: DataFrame, moments: DataFrame) -> DataFrame:
         timeline.groupBy("customer_id", "day")
         .agg(F.min("order_at").alias("first_at"))
         .select("customer_id", "day", F.last("first_at", ignorenulls=True).over(later_days).alias("later_at"))
+        .filter(F.col("later_at").isNotNull())
     )
     return (
-        same_day.join(next_day, ["customer_id", "day"])
+        same_day.join(next_day, ["customer_id", "day"], "left")
         .withColumn("order_datetime", F.coalesce("next_at", "later_at"))
         .filter(F.col("order_datetime").isNotNull())
         .select("customer_id", "order_datetime", "campaign_id", "interaction_id")
@@ -62,10 +64,11 @@ def multi_touch_attribution(orders: DataFrame, interactions: DataFrame) -> DataF
     one instant have the same touches. Orders without touches are credited to
     the NULL campaign, so the credits add up to all orders and their amounts.
     """
-    moments = _completed_orders(orders).groupBy("customer_id", "order_datetime").agg(
+    completed = _completed_orders(orders)
+    moments = completed.groupBy("customer_id", "order_datetime").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")
     )
-    touches = _with_next_order(interactions, moments)
+    touches = _with_next_order(interactions, completed)
     at_order = ["customer_id", "order_datetime"]
     per_campaign = touches.distinct().groupBy(*at_order, "campaign_id").agg(F.count(F.lit(1)).alias("touches"))
     share = F.col("touches") / F.sum("touches").over(Window.partitionBy(*at_order))

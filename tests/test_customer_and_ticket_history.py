@@ -42,6 +42,25 @@ def test_touches_share_their_next_order(spark):
     assert abs(sum(r.credited_order for r in got.values()) - 4) < 1e-9
 
 
+def test_attribution_of_differing_and_incomplete_rows(spark):
+    noon, next_day = T(2024, 1, 5, 12), T(2024, 1, 6)
+    orders = frame(spark, "order_transactions", [
+        # Of differing rows the latest counts, then the dearest, then the first customer; missing values come last.
+        order("O1", "C2", noon, 10.0), order("O1", "C1", noon, 10.0), order("O1", "C1", noon, None), order("O1", "C3", None, 99.0),
+        order("O2", "C4", noon, None), order("O3", "C5", None, 5.0),
+    ])
+    touches = frame(spark, "campaign_interactions", [
+        touch("I1", "C1", "A", T(2024, 1, 1)), touch("I1", "C1", "A", T(2024, 1, 3)),  # one id at two times counts once
+        touch("I2", "C1", None, noon), touch("I3", "C1", "B", next_day), touch("I4", "C2", "B", T(2024, 1, 1)),
+        touch("I5", None, "B", T(2024, 1, 1)), touch("I6", "C1", "B", None), touch(None, "C1", "B", T(2024, 1, 1)),
+        touch("I7", "C4", "C", T(2024, 1, 5, 11)), touch("I8", "C5", "C", T(2024, 1, 1)),
+    ])
+    assert rows(attribution.multi_touch_attribution(orders, touches)) == sorted(
+        [("A", 1, 0.5, 5.0), ("C", 1, 1.0, None), (None, 2, 1.5, 10.0)], key=repr
+    )
+    assert rows(attribution.multi_touch_attribution(orders.limit(0), touches)) == []
+
+
 def test_retention_covers_months_without_buyers(spark):
     orders = frame(spark, "order_transactions", [
         order("O1", "C1", T(2024, 1, 31), 1.0), order("O2", "C2", T(2024, 1, 1), 1.0), order("O2", "C2", T(2024, 1, 1), 1.0),

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from ordermesh.operators import fleet, marketing, quality, support
+from ordermesh.operators import attribution, fleet, marketing, quality, support
 from ordermesh.operators.dimensions import dim_date
 from ordermesh.plans import jobs
 
@@ -95,6 +95,15 @@ def test_first_touch_sorts_no_single_interaction(spark, ctx):
         raise AssertionError("the earliest time per campaign is not hash-aggregated")
 
 
+def test_attribution_shuffles_order_rows_once(spark, ctx):
+    plan = _plan(attribution.multi_touch_attribution(ctx.sources.order_transactions, ctx.sources.campaign_interactions))
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    by_order = {re.sub(r"#\d+|, \d+$", "", keys) for keys in shuffles if "order_id" in keys}
+    assert by_order == {"order_id"}
+    # Repeated rows of an order are dropped before they are sent.
+    assert re.search(r"Exchange hashpartitioning\(order_id[^\n]*\n[^\n]*WindowGroupLimit", plan)
+
+
 def test_windows_are_partitioned(spark, ctx):
     plan = _plan(marketing.customer_retargeting(ctx.attributed_orders, ctx.dim_campaign))
     for line in plan.splitlines():
